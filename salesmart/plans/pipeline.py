@@ -312,6 +312,12 @@ def files_per_day(warehouse: Warehouse, table: str = HISTORY) -> DataFrame:
     )
 
 
-def export_mart(warehouse: Warehouse, folder: str) -> None:
-    """Write the category mart as one headed CSV file, replacing the folder's files."""
+def export_mart(warehouse: Warehouse, name: str = "agg_sales_category_csv") -> str:
+    """Write the category mart as one headed CSV file into the warehouse's export folder ``name``.
+
+    The folder belongs to the warehouse, so a rerun replaces the files of the
+    previous export there.  Returns the folder's path for a dashboard to read.
+    """
+    folder = warehouse.own_folder(f"exports/{name}")
     write_csv(warehouse.read(MART), folder, files=1)
+    return folder

@@ -44,6 +44,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self.location = location
         if location is None:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         else:
@@ -56,6 +57,14 @@ class Warehouse:
         """A new, empty warehouse in its own folder under the shared folder."""
         return cls(spark, fresh_name(f"sm_{label}"), run_folder(spark, label))
 
+    def own_folder(self, name: str) -> str:
+        """A folder inside this warehouse's own location, for files it manages itself."""
+        location = self.location
+        if location is None:
+            rows = self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect()
+            location = next(r[1] for r in rows if r[0] == "Location")
+        return f"{location.rstrip('/')}/_files/{name}"
+
     # -- names and reads -------------------------------------------------
 
     def name(self, table: str) -> str:

@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
@@ -24,13 +23,23 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, NULL is an unquoted empty field only.  The parser hands such a
+# field over as the NULL marker, which must differ from the empty string, or
+# a quoted empty field would be read as NULL too.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV.  Types come from ``schema``; without one every column is text.
 
     Types are never inferred: inference would turn day strings into dates and
     ``75`` and ``150.0`` into different types.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
+        .option("mode", "FAILFAST")
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)
