@@ -2,11 +2,12 @@
 
 Jobs that write tables, checkpoints or stream state put them under the folder
 the cluster names in ``spark.checkpoint.dir``, which every executor can
-reach.  Nothing is written to a machine-local temporary folder.
+reach.  On a cluster nothing is written to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,21 @@ def recommended_conf() -> dict[str, str]:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting (a test or a laptop run, where
+    every task shares one machine) gets a new temporary folder; a cluster
+    session without it is refused, since a machine-local folder would not be
+    seen by the other executors.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
     return base.rstrip("/")
 
 
