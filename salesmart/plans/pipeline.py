@@ -307,9 +307,8 @@ def compact_days(warehouse: Warehouse, table: str = HISTORY, rows_per_file: int
 def files_per_day(warehouse: Warehouse, table: str = HISTORY) -> DataFrame:
     """Number of data files behind each day of a table."""
     hist = warehouse.spark.table(warehouse.name(table))
-    return hist.groupBy("purchase_date").agg(
-        F.count_distinct(F.input_file_name()).alias("files")
-    )
+    files = hist.select("purchase_date", F.input_file_name().alias("file"))
+    return files.groupBy("purchase_date").agg(F.count_distinct("file").alias("files"))
 
 
 def export_mart(warehouse: Warehouse, name: str = "agg_sales_category_csv") -> str:

@@ -203,10 +203,10 @@ class Warehouse:
     ) -> list[str]:
         """Make ``batch`` the whole content of ``days`` in a day-partitioned table.
 
-        1. The batch is written to a staging table first, which cuts its lineage
-           and means the history is not touched if computing it fails.
-        2. A batch holding rows of any other day is refused before anything is
-           replaced.
+        1. The batch is written to a flat staging table first, which cuts its
+           lineage and means the history is not touched if computing it fails.
+        2. The staged days are read with one small aggregate; a batch holding
+           rows of any other day is refused before anything is replaced.
         3. The staged rows overwrite only the days they hold, in one job whose
            commit swaps each day's folder.
         4. Requested days without rows are then dropped.
@@ -218,29 +218,27 @@ class Warehouse:
         self._require_dynamic(table)
         staging = staging or f"stg_{table}_batch"
         target_cols = self.columns(table)
-        staged_df = batch.select(*target_cols)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
-        (
-            staged_df.write.format("parquet")
-            .partitionBy(DAY)
-            .mode("errorifexists")
-            .saveAsTable(self.name(staging))
+        batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
+            self.name(staging)
         )
-        present = self.day_partitions(staging)
-        outside = sorted({str(d) for d in present if d not in days})
+        staged = self.spark.table(self.name(staging)).select(*target_cols)
+        present = sorted(
+            (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
+        )
+        outside = [str(d) for d in present if d not in days]
         if outside:
             raise ValueError(
                 f"batch for {days[0]}..{days[-1]} holds rows of other days: {outside[:5]}"
             )
         if present:
-            staged = self.spark.table(self.name(staging)).select(*target_cols)
             if len(present) > 1:
                 # Range partitioning keeps each task on a contiguous run of days,
                 # so every day gets few files, and splits a hot day across tasks.
                 staged = staged.repartitionByRange(F.col(DAY), F.col("purchase_id"))
             staged.write.insertInto(self.name(table), overwrite=True)
         self.delete_days(table, [d for d in days if d not in set(present)])
-        return sorted(present)
+        return present
 
     def clear(self, *tables: str) -> None:
         """Empty tables and keep their schemas."""
