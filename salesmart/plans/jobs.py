@@ -157,7 +157,7 @@ def append_history_batch(spark: SparkSession, source_dir: str, day: str = "2024-
     wh, src = _with_legacy_history(spark, source_dir, "append")
     batch = _enriched_day(src, day)
     # Columns are matched by name: a batch in another column order lands right.
-    wh.append(batch.select(*reversed(batch.columns)), pipeline.HISTORY)
+    pipeline.append_history(wh, batch.select(*reversed(batch.columns)))
     return wh.read(pipeline.HISTORY)
 
 
@@ -168,7 +168,7 @@ UNION ALL {ENRICHED_DAY_SQL.format(day="2024-01-05")}"""
 def delete_history_day(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
     """Remove one day from the legacy history."""
     wh, _ = _with_legacy_history(spark, source_dir, "delete")
-    wh.delete_days(pipeline.HISTORY, [day])
+    pipeline.delete_history_days(wh, [day])
     return wh.read(pipeline.HISTORY)
 
 
@@ -179,7 +179,7 @@ def replace_history_day(spark: SparkSession, source_dir: str, day: str = "2023-0
     """Replace one day of the legacy history with a fresh enriched batch, twice; one copy remains."""
     wh, src = _with_legacy_history(spark, source_dir, "replace")
     for _ in range(2):
-        wh.replace_days(_enriched_day(src, day), pipeline.HISTORY, [day])
+        pipeline.replace_history_days(wh, _enriched_day(src, day), [day])
     return wh.read(pipeline.HISTORY)
 
 

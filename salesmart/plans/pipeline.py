@@ -4,8 +4,13 @@ History (``products_sales``) holds the purchase columns plus the product
 name and category as they were when the day was loaded, partitioned by day.
 Every job that changes history computes the new rows of the days it touches,
 stages them, and swaps them in with ``Warehouse.replace_days``; days it does
-not touch are never rewritten.  The category mart is rebuilt from the whole
-history, reading two columns.
+not touch are never rewritten.
+
+Beside the history, ``agg_sales_category_day`` keeps revenue per (day,
+category), recomputed for exactly the days a job touched.  The category mart
+is the sum of those per-day totals: equal to summing the whole history, but
+read from one row per day and category.  History changes therefore go through
+``replace_history_days``, ``delete_history_days`` and ``append_history``.
 """
 
 from __future__ import annotations
@@ -26,11 +31,14 @@ from salesmart.operators.transforms import (
 )
 from salesmart.plans.loads import STG_JOIN, STG_PRODUCTS, STG_PURCHASES, load_day, load_snapshot
 from salesmart.plans.warehouse import Warehouse
-from salesmart.schemas import CATEGORY_MART, PURCHASE_COLUMNS, SALES_COLUMNS
+from pyspark.sql import types as T
+
+from salesmart.schemas import CATEGORY_MART, MONEY_SUM, PURCHASE_COLUMNS, SALES_COLUMNS
 from salesmart.sources.csv_files import write_csv
 
 HISTORY = "products_sales"
 MART = "agg_sales_category"
+DAY_TOTALS = "agg_sales_category_day"
 LOAD_LOG = "load_log"
 WATERMARKS = "load_watermarks"
 
@@ -41,6 +49,67 @@ def ensure_history(warehouse: Warehouse) -> None:
         warehouse.create(t)
 
 
+DAY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("product_category", T.StringType()),
+        T.StructField("revenue", MONEY_SUM),
+        T.StructField("purchase_rows", T.LongType()),
+        T.StructField("purchase_date", T.StringType()),
+    ]
+)
+
+
+def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
+    """Recompute revenue per (day, category) for ``days`` from the history.
+
+    Only those days' partitions of the history are read.  The mart is the sum
+    of these per-day totals, so a daily run rebuilds it from a table of one
+    row per day and category instead of scanning the whole history.
+    """
+    if not warehouse.exists(DAY_TOTALS):
+        warehouse.create(DAY_TOTALS, DAY_TOTALS_SCHEMA, partition_by=["purchase_date"])
+    if not days:
+        return
+    rows = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"]).where(
+        F.col("purchase_date").isin(list(days))
+    )
+    totals = rows.groupBy("purchase_date", "product_category").agg(
+        F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.count(F.lit(1)).alias("purchase_rows"),
+    )
+    warehouse.replace_days(totals, DAY_TOTALS, days, staging="stg_day_totals")
+
+
+def replace_history_days(warehouse: Warehouse, batch: DataFrame, days: list[str], staging: str | None = None) -> list[str]:
+    """Replace whole days of the history and keep the per-day totals in step."""
+    loaded = warehouse.replace_days(batch, HISTORY, days, staging=staging)
+    refresh_day_totals(warehouse, sorted(set(days)))
+    return loaded
+
+
+def delete_history_days(warehouse: Warehouse, days: list[str]) -> None:
+    """Remove days from the history and from the per-day totals."""
+    warehouse.delete_days(HISTORY, days)
+    if warehouse.exists(DAY_TOTALS):
+        warehouse.delete_days(DAY_TOTALS, days)
+
+
+def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
+    """Append rows to the history, keeping duplicates; returns the days they touched.
+
+    The rows are staged first, so the days they touch are known without
+    computing them twice, and those days' totals are refreshed.
+    """
+    staging = "stg_history_append"
+    warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.name(staging)}")
+    history_rows(rows).write.format("parquet").saveAsTable(warehouse.name(staging))
+    staged = warehouse.spark.table(warehouse.name(staging))
+    days = sorted(r[0] for r in staged.select("purchase_date").distinct().collect() if r[0] is not None)
+    warehouse.append(staged, HISTORY)
+    refresh_day_totals(warehouse, days)
+    return days
+
+
 def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     """Adopt rows written by a previous warehouse job as the history, day by day.
 
@@ -52,14 +121,20 @@ def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
         r[0]
         for r in rows.select("purchase_date").where(is_well_formed_day("purchase_date")).distinct().collect()
     ]
-    return warehouse.replace_days(history_rows(rows), HISTORY, days, staging="stg_history_import")
+    return replace_history_days(warehouse, history_rows(rows), days, staging="stg_history_import")
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:
-    """Replace the revenue-by-category mart with sums over the whole history."""
-    history = warehouse.read(HISTORY, ["product_category", "total_revenue"])
-    mart = sum_revenue_by_category(history).select(*CATEGORY_MART.fieldNames())
-    warehouse.rebuild(mart, MART)
+    """Replace the revenue-by-category mart with sums over the whole history.
+
+    The sums come from the per-day totals when they are kept; without them
+    the history is scanned (two columns) and the totals are built for next time.
+    """
+    if not warehouse.exists(DAY_TOTALS):
+        refresh_day_totals(warehouse, [d for d in warehouse.day_partitions(HISTORY) if d is not None])
+    totals = warehouse.read(DAY_TOTALS, ["product_category", "revenue"])
+    mart = totals.groupBy("product_category").agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue_category"))
+    warehouse.rebuild(mart.select(*CATEGORY_MART.fieldNames()), MART)
 
 
 def run_day(
@@ -78,7 +153,7 @@ def run_day(
     load_snapshot(warehouse, products)
     enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
     warehouse.overwrite(enriched, STG_JOIN)
-    loaded = warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, [day])
+    loaded = replace_history_days(warehouse, warehouse.read(STG_JOIN), [day])
     rebuild_mart(warehouse)
     if clear_staging:
         warehouse.clear(STG_PURCHASES, STG_PRODUCTS, STG_JOIN)
@@ -136,7 +211,7 @@ def backfill(
         load_snapshot(warehouse, products)
         enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
         warehouse.overwrite(enriched, STG_JOIN)
-        warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, chunk)
+        replace_history_days(warehouse, warehouse.read(STG_JOIN), chunk)
         _log_loaded(warehouse, run_id, chunk)
     rebuild_mart(warehouse)
     return days
@@ -178,7 +253,7 @@ def upsert_increment(
         .join(ids, "purchase_id", "left_anti")
         .select(*SALES_COLUMNS)
     )
-    warehouse.replace_days(kept_old.unionByName(staged), HISTORY, touched, staging="stg_upsert")
+    replace_history_days(warehouse, kept_old.unionByName(staged), touched, staging="stg_upsert")
     return sorted(touched)
 
 
@@ -205,7 +280,7 @@ def reload_mismatched_days(
     warehouse.rebuild(log, log_table)
     if days:
         batch = staged.where(F.col("purchase_date").isin(days))
-        warehouse.replace_days(batch, HISTORY, days, staging="stg_reload")
+        replace_history_days(warehouse, batch, days, staging="stg_reload")
     return days
 
 
@@ -236,7 +311,7 @@ def load_recorded_window(
             F.col("purchase_date").isin(touched) & (F.col("recorded_at") < F.lit(window_end))
         ).select(*PURCHASE_COLUMNS)
         warehouse.overwrite(enrich_purchases(rows, products), STG_JOIN)
-        warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, touched)
+        replace_history_days(warehouse, warehouse.read(STG_JOIN), touched)
     _store_watermark(warehouse, source, window_end)
     return touched
 

@@ -235,7 +235,8 @@ class Warehouse:
             if len(present) > 1:
                 # Range partitioning keeps each task on a contiguous run of days,
                 # so every day gets few files, and splits a hot day across tasks.
-                staged = staged.repartitionByRange(F.col(DAY), F.col("purchase_id"))
+                keys = [F.col(DAY)] + ([F.col("purchase_id")] if "purchase_id" in target_cols else [])
+                staged = staged.repartitionByRange(*keys)
             staged.write.insertInto(self.name(table), overwrite=True)
         self.delete_days(table, [d for d in days if d not in set(present)])
         return present

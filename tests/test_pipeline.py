@@ -180,3 +180,21 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, tables):
     assert after_files.keys() == before_files.keys()
     assert all(after_files[d] <= before_files[d] for d in after_files)
     assert all(after_files[d] == 1 for d in after_files)
+
+
+def test_mart_from_day_totals_equals_full_history_sum(spark, tables):
+    purchases, products = tables
+    wh = Warehouse.fresh(spark, "totals")
+    pipeline.backfill(wh, purchases, products, "2024-03-01", "2024-03-03")
+    pipeline.append_history(wh, wh.read(pipeline.HISTORY).where(F.col("purchase_date") == "2024-03-02"))
+    pipeline.delete_history_days(wh, ["2024-03-01"])
+    pipeline.rebuild_mart(wh)
+    full = (
+        wh.read(pipeline.HISTORY)
+        .groupBy("product_category")
+        .agg(F.sum("total_revenue").alias("t"))
+        .collect()
+    )
+    assert mart(wh) == {r[0]: (None if r[1] is None else float(r[1])) for r in full}
+    # 2024-03-02 twice: Kitchen 54 + 54, Gifts NULL, NULL 3 + 2 twice.
+    assert mart(wh) == {"Kitchen": 108.0, "Gifts": None, None: 10.0}
