@@ -80,9 +80,15 @@ def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
     warehouse.replace_days(totals, DAY_TOTALS, days, staging="stg_day_totals")
 
 
-def replace_history_days(warehouse: Warehouse, batch: DataFrame, days: list[str], staging: str | None = None) -> list[str]:
+def replace_history_days(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    days: list[str],
+    staging: str | None = None,
+    already_staged: bool = False,
+) -> list[str]:
     """Replace whole days of the history and keep the per-day totals in step."""
-    loaded = warehouse.replace_days(batch, HISTORY, days, staging=staging)
+    loaded = warehouse.replace_days(batch, HISTORY, days, staging=staging, already_staged=already_staged)
     refresh_day_totals(warehouse, sorted(set(days)))
     return loaded
 
@@ -153,7 +159,7 @@ def run_day(
     load_snapshot(warehouse, products)
     enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
     warehouse.overwrite(enriched, STG_JOIN)
-    loaded = replace_history_days(warehouse, warehouse.read(STG_JOIN), [day])
+    loaded = replace_history_days(warehouse, warehouse.read(STG_JOIN), [day], already_staged=True)
     rebuild_mart(warehouse)
     if clear_staging:
         warehouse.clear(STG_PURCHASES, STG_PRODUCTS, STG_JOIN)
@@ -211,7 +217,7 @@ def backfill(
         load_snapshot(warehouse, products)
         enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
         warehouse.overwrite(enriched, STG_JOIN)
-        replace_history_days(warehouse, warehouse.read(STG_JOIN), chunk)
+        replace_history_days(warehouse, warehouse.read(STG_JOIN), chunk, already_staged=True)
         _log_loaded(warehouse, run_id, chunk)
     rebuild_mart(warehouse)
     return days
@@ -280,7 +286,7 @@ def reload_mismatched_days(
     warehouse.rebuild(log, log_table)
     if days:
         batch = staged.where(F.col("purchase_date").isin(days))
-        replace_history_days(warehouse, batch, days, staging="stg_reload")
+        replace_history_days(warehouse, batch, days, already_staged=True)
     return days
 
 
@@ -311,7 +317,7 @@ def load_recorded_window(
             F.col("purchase_date").isin(touched) & (F.col("recorded_at") < F.lit(window_end))
         ).select(*PURCHASE_COLUMNS)
         warehouse.overwrite(enrich_purchases(rows, products), STG_JOIN)
-        replace_history_days(warehouse, warehouse.read(STG_JOIN), touched)
+        replace_history_days(warehouse, warehouse.read(STG_JOIN), touched, already_staged=True)
     _store_watermark(warehouse, source, window_end)
     return touched
 

@@ -200,11 +200,14 @@ class Warehouse:
         table: str,
         days: Iterable[str],
         staging: str | None = None,
+        already_staged: bool = False,
     ) -> list[str]:
         """Make ``batch`` the whole content of ``days`` in a day-partitioned table.
 
         1. The batch is written to a flat staging table first, which cuts its
            lineage and means the history is not touched if computing it fails.
+           A batch that is itself a scan of a stored staging table
+           (``already_staged``) is used as it is.
         2. The staged days are read with one small aggregate; a batch holding
            rows of any other day is refused before anything is replaced.
         3. The staged rows overwrite only the days they hold, in one job whose
@@ -218,11 +221,14 @@ class Warehouse:
         self._require_dynamic(table)
         staging = staging or f"stg_{table}_batch"
         target_cols = self.columns(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
-        batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
-            self.name(staging)
-        )
-        staged = self.spark.table(self.name(staging)).select(*target_cols)
+        if already_staged:
+            staged = batch.select(*target_cols)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+            batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
+                self.name(staging)
+            )
+            staged = self.spark.table(self.name(staging)).select(*target_cols)
         present = sorted(
             (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
         )
