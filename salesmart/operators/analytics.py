@@ -2,9 +2,8 @@
 
 Aggregations run as partial (map-side) plus final hash aggregates.  Window
 functions only run after data has been reduced to one row per (category, day)
-or per candidate product, so no window partition holds raw purchases; top-k
-is computed in two salted rounds so one large category is ranked by many
-tasks.
+or per (category, product), so no window partition holds raw purchases, and
+top-k ranks behind a partial per-task limit.
 """
 
 from __future__ import annotations
@@ -58,30 +57,25 @@ def product_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def top_products(sales: DataFrame, k: int = 5, salt_buckets: int = 64) -> DataFrame:
+def top_products(sales: DataFrame, k: int = 5) -> DataFrame:
     """Products ranked by revenue within each category, keeping ranks up to ``k``.
 
     ``revenue_rank`` is 1 plus the number of products of the category with
     strictly greater revenue, so ties share a rank and may give more than k
-    rows.  Round one ranks within (category, product hash bucket) and keeps
-    ranks up to k; every product of the true top k survives it, and so do all
-    products above it, so the second round's rank among survivors is exact.
+    rows.  Revenue is first reduced to one row per (category, product) by a
+    partial-then-final aggregate.  The rank filter lets Spark insert a partial
+    window group limit before the shuffle by category, so every task sends at
+    most k rows (plus ties) per category and one large category is never
+    ranked from all of its products in one task.
     """
     totals = (
         sales.groupBy("product_category", "product_id")
         .agg(F.sum("total_revenue").alias("revenue"))
         .where(F.col("revenue").isNotNull())
     )
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(salt_buckets))
-    local = Window.partitionBy("product_category", "__bucket").orderBy(F.col("revenue").desc())
-    survivors = (
-        totals.withColumn("__bucket", bucket)
-        .withColumn("__local_rank", F.rank().over(local))
-        .where(F.col("__local_rank") <= k)
-    )
-    final = Window.partitionBy("product_category").orderBy(F.col("revenue").desc())
+    w = Window.partitionBy("product_category").orderBy(F.col("revenue").desc())
     return (
-        survivors.withColumn("revenue_rank", F.rank().over(final))
+        totals.withColumn("revenue_rank", F.rank().over(w))
         .where(F.col("revenue_rank") <= k)
         .select("product_category", "product_id", "revenue", "revenue_rank")
     )
@@ -158,6 +152,9 @@ def revenue_share(sales: DataFrame) -> DataFrame:
 
 def user_spend(purchases: DataFrame) -> DataFrame:
     """Per buyer: rows, distinct purchases, revenue, first and last day, active days."""
+    # Days are aggregated as dates: text order equals date order for
+    # well-formed days, and fixed-width values keep the aggregate hash-based.
+    day = F.to_date("purchase_date")
     return (
         purchases.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -165,9 +162,9 @@ def user_spend(purchases: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("purchase_rows"),
             F.count_distinct("purchase_id").alias("distinct_purchases"),
             F.sum("total_revenue").alias("revenue"),
-            F.min("purchase_date").alias("first_day"),
-            F.max("purchase_date").alias("last_day"),
-            F.count_distinct("purchase_date").alias("active_days"),
+            F.date_format(F.min(day), "yyyy-MM-dd").alias("first_day"),
+            F.date_format(F.max(day), "yyyy-MM-dd").alias("last_day"),
+            F.count_distinct(day).alias("active_days"),
         )
     )
 
@@ -178,14 +175,18 @@ def new_and_returning(purchases: DataFrame) -> DataFrame:
     Purchases are first reduced to distinct (buyer, day) pairs, so the join
     with each buyer's first day moves at most one row per buyer and day.
     """
-    buyer_days = purchases.where(F.col("user_id").isNotNull()).select("user_id", "purchase_date").distinct()
-    first = buyer_days.groupBy("user_id").agg(F.min("purchase_date").alias("first_day"))
+    buyer_days = (
+        purchases.where(F.col("user_id").isNotNull())
+        .select("user_id", F.to_date("purchase_date").alias("day"), "purchase_date")
+        .distinct()
+    )
+    first = buyer_days.groupBy("user_id").agg(F.min("day").alias("first_day"))
     per_day = (
         buyer_days.join(first, "user_id")
         .groupBy("purchase_date")
         .agg(
-            F.count_if(F.col("purchase_date") == F.col("first_day")).alias("new_buyers"),
-            F.count_if(F.col("purchase_date") > F.col("first_day")).alias("returning_buyers"),
+            F.count_if(F.col("day") == F.col("first_day")).alias("new_buyers"),
+            F.count_if(F.col("day") > F.col("first_day")).alias("returning_buyers"),
         )
     )
     guests = (
@@ -206,7 +207,9 @@ def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
     A basket is the set of distinct products of a (buyer, day).  A pair can
     only reach ``min_baskets`` if each of its products does, so products below
     that support are removed before the baskets are joined with themselves on
-    (buyer, day); the pair counts are then a partial plus final aggregate.
+    (buyer, day); the pair counts are then a partial plus final aggregate.  The
+    pruned baskets are checkpointed into the shared folder so the two sides of
+    the self-join do not each recompute them.
     """
     items = (
         purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
@@ -219,7 +222,8 @@ def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
         .where(F.col("support") >= min_baskets)
         .select("product_id")
     )
-    kept = items.join(frequent, "product_id", "left_semi")
+    # Both sides of the self-join read this once-computed input.
+    kept = items.join(frequent, "product_id", "left_semi").checkpoint()
     a = kept.select("user_id", "purchase_date", F.col("product_id").alias("product_a"))
     b = kept.select("user_id", "purchase_date", F.col("product_id").alias("product_b"))
     pairs = a.join(b, ["user_id", "purchase_date"]).where(F.col("product_a") < F.col("product_b"))
