@@ -70,14 +70,17 @@ def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
         warehouse.create(DAY_TOTALS, DAY_TOTALS_SCHEMA, partition_by=["purchase_date"])
     if not days:
         return
+    # The history's partition list (catalog metadata) says which days hold rows.
+    held = set(warehouse.day_partitions(HISTORY))
+    present = [d for d in days if d in held]
     rows = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"]).where(
-        F.col("purchase_date").isin(list(days))
+        F.col("purchase_date").isin(present)
     )
     totals = rows.groupBy("purchase_date", "product_category").agg(
         F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
         F.count(F.lit(1)).alias("purchase_rows"),
     )
-    warehouse.replace_days(totals, DAY_TOTALS, days, staging="stg_day_totals")
+    warehouse.replace_days(totals, DAY_TOTALS, days, present_days=present)
 
 
 def replace_history_days(
@@ -123,11 +126,9 @@ def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     imported rows afterwards, repeats included.
     """
     ensure_history(warehouse)
-    days = [
-        r[0]
-        for r in rows.select("purchase_date").where(is_well_formed_day("purchase_date")).distinct().collect()
-    ]
-    return replace_history_days(warehouse, history_rows(rows), days, staging="stg_history_import")
+    loaded = warehouse.replace_days(history_rows(rows), HISTORY, None, staging="stg_history_import")
+    refresh_day_totals(warehouse, [d for d in loaded if d is not None])
+    return loaded
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:

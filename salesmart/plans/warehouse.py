@@ -198,53 +198,62 @@ class Warehouse:
         self,
         batch: DataFrame,
         table: str,
-        days: Iterable[str],
+        days: Iterable[str] | None,
         staging: str | None = None,
         already_staged: bool = False,
+        present_days: Iterable[str] | None = None,
     ) -> list[str]:
         """Make ``batch`` the whole content of ``days`` in a day-partitioned table.
 
         1. The batch is written to a flat staging table first, which cuts its
-           lineage and means the history is not touched if computing it fails.
+           lineage and means the table is not touched if computing it fails.
            A batch that is itself a scan of a stored staging table
            (``already_staged``) is used as it is.
         2. The staged days are read with one small aggregate; a batch holding
-           rows of any other day is refused before anything is replaced.
-        3. The staged rows overwrite only the days they hold, in one job whose
-           commit swaps each day's folder.
+           rows of any day outside ``days`` is refused before anything is
+           replaced.  ``days=None`` replaces exactly the days the batch holds.
+           A caller that knows which days its batch holds passes them as
+           ``present_days``, and the batch is then written without staging.
+        3. The rows overwrite only the days they hold, in one job whose commit
+           swaps each day's folder.  The rows are rebalanced by day: adaptive
+           execution splits a day too large for one task and packs small days
+           together, so each day gets few files and no task holds a hot day.
         4. Requested days without rows are then dropped.
 
         Returns the days that received rows.  This is not a transaction: a
         crash between steps 3 and 4 is repaired by running it again.
         """
-        days = sorted({check_day(d) for d in days})
+        requested = None if days is None else sorted({check_day(d) for d in days})
         self._require_dynamic(table)
-        staging = staging or f"stg_{table}_batch"
         target_cols = self.columns(table)
-        if already_staged:
+        if present_days is not None:
             staged = batch.select(*target_cols)
+            present = sorted(set(present_days))
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
-            batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
-                self.name(staging)
-            )
-            staged = self.spark.table(self.name(staging)).select(*target_cols)
-        present = sorted(
-            (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
-        )
-        outside = [str(d) for d in present if d not in days]
-        if outside:
-            raise ValueError(
-                f"batch for {days[0]}..{days[-1]} holds rows of other days: {outside[:5]}"
+            if already_staged:
+                staged = batch.select(*target_cols)
+            else:
+                staging = staging or f"stg_{table}_batch"
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+                batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
+                    self.name(staging)
+                )
+                staged = self.spark.table(self.name(staging)).select(*target_cols)
+            present = sorted(
+                (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
             )
+        if requested is not None:
+            outside = [str(d) for d in present if d not in requested]
+            if outside:
+                raise ValueError(
+                    f"batch for {requested[0]}..{requested[-1]} holds rows of other days: {outside[:5]}"
+                )
         if present:
             if len(present) > 1:
-                # Range partitioning keeps each task on a contiguous run of days,
-                # so every day gets few files, and splits a hot day across tasks.
-                keys = [F.col(DAY)] + ([F.col("purchase_id")] if "purchase_id" in target_cols else [])
-                staged = staged.repartitionByRange(*keys)
+                staged = staged.hint("rebalance", DAY)
             staged.write.insertInto(self.name(table), overwrite=True)
-        self.delete_days(table, [d for d in days if d not in set(present)])
+        if requested is not None:
+            self.delete_days(table, [d for d in requested if d not in set(present)])
         return present
 
     def clear(self, *tables: str) -> None:
