@@ -1,0 +1 @@
+"""DataFrame transforms: each takes DataFrames and returns a lazy DataFrame, writing nothing."""

@@ -22,6 +22,7 @@ from salesmart.operators.transforms import (
     with_valid_days,
 )
 from salesmart.schemas import PURCHASE_COLUMNS, RECORDED_PURCHASE_COLUMNS
+from salesmart.session import shared_dir
 from salesmart.sources.tables import Sources
 
 # A purchase day is well formed: exactly yyyy-MM-dd in digits, a real date.
@@ -612,6 +613,7 @@ FROM p LEFT JOIN f ON p.user_id = f.user_id GROUP BY 1"""
 
 def co_purchased_product_pairs(spark: SparkSession, source_dir: str, min_baskets: int = 2) -> DataFrame:
     """Product pairs bought by one buyer on one day, in at least ``min_baskets`` baskets."""
+    shared_dir(spark)
     return analytics.co_purchased_pairs(
         with_valid_days(Sources(spark, source_dir).purchases()), min_baskets
     )

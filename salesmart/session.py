@@ -13,17 +13,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job on this library expects; ``recommended_conf`` lists them so a
-# deployment can pass them to its session builder.
+# deployment can pass them to its session builder.  Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (a product
+# or buyer holding a large share of rows) and rebalances day-partitioned
+# writes; with it on, the shuffle partition count is an upper bound sized for
+# the largest stage (about 256 MB per partition), not a per-job tuning knob.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20) -> int:
+    """A shuffle partition count for ``input_bytes`` of input, at least 200."""
+    return max(200, -(-input_bytes // partition_bytes))
+
+
 def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs over purchases arriving as files."""
