@@ -19,20 +19,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.days import check_day, days_between, is_well_formed_day
 from salesmart.operators.checks import differing_days
 from salesmart.operators.quality import latest_versions
-from salesmart.operators.transforms import (
-    enrich_purchases,
-    filter_day_range,
-    history_rows,
-    sum_revenue_by_category,
-)
+from salesmart.operators.transforms import enrich_purchases, filter_day_range, history_rows
 from salesmart.plans.loads import STG_JOIN, STG_PRODUCTS, STG_PURCHASES, load_day, load_snapshot
 from salesmart.plans.warehouse import Warehouse
-from pyspark.sql import types as T
-
 from salesmart.schemas import CATEGORY_MART, MONEY_SUM, PURCHASE_COLUMNS, SALES_COLUMNS
 from salesmart.sources.csv_files import write_csv
 
