@@ -267,3 +267,32 @@ def arrival_delay_histogram(purchases: DataFrame) -> DataFrame:
     return buckets.select(
         "delay_days", "row_count", (F.col("row_count") / total).cast("double").alias("row_share")
     )
+
+
+def rows_beyond_lateness(sales: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Per (day, category): sales rows recorded at or after the day's end plus ``lateness_days``.
+
+    These are the rows a streaming total with that lateness bound leaves out.
+    """
+    bound = F.unix_micros(day_start("purchase_date")) + F.lit((1 + lateness_days) * 86_400_000_000)
+    late = sales.where(F.unix_micros("recorded_at") >= bound)
+    return late.groupBy("purchase_date", "product_category").agg(
+        F.count(F.lit(1)).alias("dropped_rows"),
+        F.sum("total_revenue").alias("dropped_revenue"),
+    )
+
+
+def compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Category totals of two marts side by side, with the change (a missing side counts as 0)."""
+    b = before.select(F.col("product_category").alias("b_cat"), F.col("total_revenue_category").alias("revenue_before"))
+    a = after.select(F.col("product_category").alias("a_cat"), F.col("total_revenue_category").alias("revenue_after"))
+    j = b.join(a, F.col("b_cat").eqNullSafe(F.col("a_cat")), "full")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return j.select(
+        F.coalesce("b_cat", "a_cat").alias("product_category"),
+        "revenue_before",
+        "revenue_after",
+        (F.coalesce("revenue_after", zero) - F.coalesce("revenue_before", zero)).cast(T.DecimalType(29, 2)).alias(
+            "revenue_change"
+        ),
+    )

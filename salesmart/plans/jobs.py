@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.analytics import compare_marts
 from salesmart.operators.quality import mark_quarantine
 from salesmart.operators.transforms import enrich_purchases, filter_day
 from salesmart.plans import pipeline
@@ -199,6 +200,28 @@ REBUILD_CATEGORY_MART_SQL = """SELECT product_category, sum(total_revenue) AS to
 FROM legacy_products_sales GROUP BY 1"""
 
 
+def daily_run_mart_change(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
+    """How one daily run changes the category mart of the legacy history, per category."""
+    wh, src = _with_legacy_history(spark, source_dir, "mart_change")
+    pipeline.rebuild_mart(wh)
+    wh.rebuild(wh.read(pipeline.MART), "agg_sales_category_before")
+    pipeline.run_day(wh, src.purchases(), src.products(), day)
+    return compare_marts(wh.read("agg_sales_category_before", CATEGORY_MART.fieldNames()), wh.read(pipeline.MART))
+
+
+DAILY_RUN_MART_CHANGE_SQL = f"""WITH b AS (
+  SELECT product_category, sum(total_revenue) AS revenue_before FROM legacy_products_sales GROUP BY 1
+), a AS (
+  SELECT product_category, sum(total_revenue) AS revenue_after FROM (
+    SELECT * FROM legacy_products_sales WHERE purchase_date <> '2023-06-15'
+    UNION ALL {ENRICHED_DAY_SQL.format(day="2023-06-15")}
+  ) GROUP BY 1
+)
+SELECT coalesce(b.product_category, a.product_category) AS product_category, b.revenue_before, a.revenue_after,
+       coalesce(a.revenue_after, 0) - coalesce(b.revenue_before, 0) AS revenue_change
+FROM b FULL JOIN a ON b.product_category IS NOT DISTINCT FROM a.product_category"""
+
+
 def daily_sales_run(spark: SparkSession, source_dir: str, days=("2024-03-15", "2024-03-16", "2024-03-15")) -> DataFrame:
     """Daily runs applied in order to an empty warehouse; the mart after the last."""
     wh, src = _start(spark, source_dir, "daily")

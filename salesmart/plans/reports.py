@@ -628,6 +628,20 @@ FROM b a JOIN b c ON a.user_id = c.user_id AND a.purchase_date = c.purchase_date
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 
+def late_rows_beyond_bound(spark: SparkSession, source_dir: str, lateness_days: int = 2) -> DataFrame:
+    """Per day and category, the sales rows a lateness bound of ``lateness_days`` leaves out."""
+    src = Sources(spark, source_dir)
+    sales = sales_rows(src.purchases(), src.products(), keep=RECORDED_PURCHASE_COLUMNS)
+    return analytics.rows_beyond_lateness(sales, lateness_days)
+
+
+LATE_ROWS_BEYOND_BOUND_SQL = f"""WITH {SALES_CTE_SQL}
+SELECT purchase_date, product_category, count(*) AS dropped_rows, sum(total_revenue) AS dropped_revenue
+FROM sales
+WHERE recorded_at >= (CAST(purchase_date AS DATE) + INTERVAL 3 DAY)::TIMESTAMP AT TIME ZONE 'UTC'
+GROUP BY 1, 2"""
+
+
 # -- approximate answers -------------------------------------------------------
 
 
