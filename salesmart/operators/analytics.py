@@ -263,6 +263,7 @@ def arrival_delay_histogram(purchases: DataFrame) -> DataFrame:
         whole_days_between("purchase_date", "recorded_at").alias("delay_days")
     )
     buckets = counted.groupBy("delay_days").agg(F.count(F.lit(1)).alias("row_count"))
+    # One row per delay value, bounded by the arrival span, so one window partition suffices.
     total = F.sum("row_count").over(Window.partitionBy(F.lit(1)))
     return buckets.select(
         "delay_days", "row_count", (F.col("row_count") / total).cast("double").alias("row_share")

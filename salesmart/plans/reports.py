@@ -662,6 +662,11 @@ def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> Da
     return approx.heavy_hitters(Sources(spark, source_dir).purchases(), "product_id", k)
 
 
+# The counts are exact, ties broken by the smaller product id.
+APPROX_TOP_PRODUCTS_SQL = """SELECT product_id, count(*) AS estimated_rows FROM purchases
+WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY estimated_rows DESC, product_id LIMIT 20"""
+
+
 def stratified_sample_by_category(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:

@@ -48,6 +48,7 @@ REPORTS = [
     ("new_vs_returning", r.new_vs_returning_buyers, r.NEW_VS_RETURNING_BUYERS_SQL, ()),
     ("pairs", r.co_purchased_product_pairs, r.CO_PURCHASED_PRODUCT_PAIRS_SQL, ()),
     ("late_rows", r.late_rows_beyond_bound, r.LATE_ROWS_BEYOND_BOUND_SQL, ()),
+    ("top_products_by_rows", r.approx_top_products, r.APPROX_TOP_PRODUCTS_SQL, ()),
 ]
 
 
