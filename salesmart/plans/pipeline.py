@@ -45,36 +45,38 @@ def ensure_history(warehouse: Warehouse) -> None:
 
 DAY_TOTALS_SCHEMA = T.StructType(
     [
+        T.StructField("purchase_date", T.StringType()),
         T.StructField("product_category", T.StringType()),
         T.StructField("revenue", MONEY_SUM),
         T.StructField("purchase_rows", T.LongType()),
-        T.StructField("purchase_date", T.StringType()),
     ]
 )
 
 
+def _day_totals_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("purchase_date", "product_category").agg(
+        F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.count(F.lit(1)).alias("purchase_rows"),
+    ).select(*DAY_TOTALS_SCHEMA.fieldNames())
+
+
 def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
     """Recompute revenue per (day, category) for ``days`` from the history.
 
-    Only those days' partitions of the history are read.  The mart is the sum
-    of these per-day totals, so a daily run rebuilds it from a table of one
-    row per day and category instead of scanning the whole history.
+    Only those days' partitions of the history are read.  The totals table is
+    small (one row per day and category), so it is rebuilt whole: the other
+    days' rows are kept and the refreshed days' rows replaced.  It is first
+    built by a mart rebuild and kept in step from then on; before it exists
+    there is nothing to refresh.
     """
-    if not warehouse.exists(DAY_TOTALS):
-        warehouse.create(DAY_TOTALS, DAY_TOTALS_SCHEMA, partition_by=["purchase_date"])
-    if not days:
+    if not days or not warehouse.exists(DAY_TOTALS):
         return
-    # The history's partition list (catalog metadata) says which days hold rows.
-    held = set(warehouse.day_partitions(HISTORY))
-    present = [d for d in days if d in held]
-    rows = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"]).where(
-        F.col("purchase_date").isin(present)
+    days = sorted(set(days))
+    fresh = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"]).where(
+        F.col("purchase_date").isin(days)
     )
-    totals = rows.groupBy("purchase_date", "product_category").agg(
-        F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
-        F.count(F.lit(1)).alias("purchase_rows"),
-    )
-    warehouse.replace_days(totals, DAY_TOTALS, days, present_days=present)
+    kept = warehouse.read(DAY_TOTALS, DAY_TOTALS_SCHEMA.fieldNames()).where(~F.col("purchase_date").isin(days))
+    warehouse.rebuild(kept.unionByName(_day_totals_of(fresh)), DAY_TOTALS)
 
 
 def replace_history_days(
@@ -93,8 +95,7 @@ def replace_history_days(
 def delete_history_days(warehouse: Warehouse, days: list[str]) -> None:
     """Remove days from the history and from the per-day totals."""
     warehouse.delete_days(HISTORY, days)
-    if warehouse.exists(DAY_TOTALS):
-        warehouse.delete_days(DAY_TOTALS, days)
+    refresh_day_totals(warehouse, days)
 
 
 def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
@@ -128,11 +129,14 @@ def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
 def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace the revenue-by-category mart with sums over the whole history.
 
-    The sums come from the per-day totals when they are kept; without them
-    the history is scanned (two columns) and the totals are built for next time.
+    The sums come from the per-day totals.  The first rebuild builds them from
+    the whole history (two columns); later history changes keep them in step,
+    so later rebuilds read one row per day and category.
     """
     if not warehouse.exists(DAY_TOTALS):
-        refresh_day_totals(warehouse, [d for d in warehouse.day_partitions(HISTORY) if d is not None])
+        # Built whole under a new name and renamed, so it exists only when complete.
+        rows = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"])
+        warehouse.rebuild(_day_totals_of(rows), DAY_TOTALS)
     totals = warehouse.read(DAY_TOTALS, ["product_category", "revenue"])
     mart = totals.groupBy("product_category").agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue_category"))
     warehouse.rebuild(mart.select(*CATEGORY_MART.fieldNames()), MART)

@@ -121,18 +121,16 @@ class Warehouse:
         df.write.format("parquet").mode("ignore").saveAsTable(self.name(table))
         return True
 
-    def rebuild(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace ``table`` with ``df``: build it under a new name, drop, rename.
+    def rebuild(self, df: DataFrame, table: str) -> None:
+        """Replace a flat ``table`` with ``df``: build it under a new name, drop, rename.
 
         A failed build leaves the previous table untouched.  Between the drop and
-        the rename the table is briefly absent.
+        the rename the table is briefly absent.  Day-partitioned tables change
+        through ``replace_days`` instead.
         """
         next_table = f"{table}__next"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(next_table)}")
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(next_table))
+        df.write.format("parquet").mode("errorifexists").saveAsTable(self.name(next_table))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"ALTER TABLE {self.name(next_table)} RENAME TO {self.name(table)}")
 
