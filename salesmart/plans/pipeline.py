@@ -398,5 +398,5 @@ def export_mart(warehouse: Warehouse, name: str = "agg_sales_category_csv") -> s
     previous export there.  Returns the folder's path for a dashboard to read.
     """
     folder = warehouse.own_folder(f"exports/{name}")
-    write_csv(warehouse.read(MART), folder, files=1)
+    write_csv(warehouse.read(MART), folder, files=1, replace=True)
     return folder

@@ -45,11 +45,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, files: int | None = 1) -> None:
-    """Write headed CSV into ``path``, replacing the folder's previous files.
+def write_csv(df: DataFrame, path: str, files: int | None = 1, replace: bool = False) -> None:
+    """Write headed CSV into the folder ``path``.
 
-    ``files=1`` suits small outputs such as a mart; pass ``None`` to keep the
-    DataFrame's partitioning for large ones.
+    An existing folder is refused unless ``replace`` is set, which is for
+    folders the caller owns and means to replace whole.  ``files=1`` suits
+    small outputs such as a mart; pass ``None`` to keep the DataFrame's
+    partitioning for large ones.
     """
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)

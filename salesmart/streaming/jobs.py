@@ -2,9 +2,12 @@
 
 Every stream keeps its progress and state in a checkpoint folder, so a
 restart resumes where the last committed micro-batch ended.  Sinks are
-exactly-once: the Parquet file sink records committed files in its own log,
-and ``foreachBatch`` writers replace the output of their batch id, so a batch
-replayed after a failure overwrites its own earlier attempt.
+exactly-once as read: the Parquet file sink records committed files in its
+own log, and readers of ``foreachBatch`` output keep one copy per batch id.
+
+Sinks never delete: a ``foreachBatch`` writer appends its rows under its
+batch id, and a batch replayed after a failure appends the same rows again,
+which the readers drop as copies.
 
 The jobs run with an ``availableNow`` trigger by default: they process
 everything that has arrived, in bounded micro-batches, and stop.  Scheduled
@@ -114,7 +117,7 @@ def stream_category_totals(
     """Keep revenue per stored category over every arriving purchase.
 
     The aggregation state (one row per category) lives in the checkpoint.
-    Each micro-batch writes the complete totals under its batch id; the
+    Each micro-batch appends the complete totals under its batch id; the
     latest batch is the current answer.
     """
     enriched = enrich(
@@ -124,7 +127,7 @@ def stream_category_totals(
     totals = enriched.groupBy("product_category").agg(F.sum("total_revenue").alias("total_revenue_category"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{out_path}/batch_id={batch_id}")
 
     _run(
         totals.writeStream.outputMode("complete")
@@ -139,7 +142,8 @@ def latest_complete_batch(spark: SparkSession, out_path: str, schema: T.StructTy
     """The rows of the newest batch a complete-mode stream wrote."""
     df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(out_path)
     newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(newest)).select(*schema.fieldNames())
+    # A replayed batch appends the same rows again; keep one copy.
+    return df.where(F.col("batch_id") == F.lit(newest)).select(*schema.fieldNames()).dropDuplicates()
 
 
 # -- revenue per day with a lateness bound --------------------------------------
@@ -180,7 +184,7 @@ def stream_daily_revenue(
     its running totals in state; every update is emitted as provisional, and
     once the watermark on arrival time passes the day's bound the final totals
     are emitted and the state is dropped.  ``disorder`` is how far out of
-    arrival order rows may come.  Each micro-batch's emissions are written
+    arrival order rows may come.  Each micro-batch's emissions are appended
     under its batch id; the newest emission per key is the current answer.
     """
     bound = int(lateness.total_seconds() * 1_000_000)
@@ -240,7 +244,7 @@ def stream_daily_revenue(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{out_path}/batch_id={batch_id}"
         )
 
