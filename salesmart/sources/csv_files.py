@@ -2,7 +2,9 @@
 
 Fields holding commas or quotes are quoted and quotes doubled; NULL is an
 empty field and the empty string a quoted empty field, so the two survive a
-round trip.
+round trip.  Quoted fields may span lines (product names can), so files are
+parsed whole: each file is read by one task, and large inputs should arrive as
+many files.
 """
 
 from __future__ import annotations
