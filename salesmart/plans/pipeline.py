@@ -79,6 +79,21 @@ def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
     warehouse.rebuild(kept.unionByName(_day_totals_of(fresh)), DAY_TOTALS)
 
 
+def _changing_history(warehouse: Warehouse, days_of, change):
+    """Run a history change, then refresh the totals of the days it touched.
+
+    If either step fails the totals may no longer match the history, so they
+    are dropped; the next mart rebuild builds them again from the history.
+    """
+    try:
+        result = change()
+        refresh_day_totals(warehouse, days_of(result))
+    except Exception:
+        warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.name(DAY_TOTALS)}")
+        raise
+    return result
+
+
 def replace_history_days(
     warehouse: Warehouse,
     batch: DataFrame,
@@ -87,15 +102,16 @@ def replace_history_days(
     already_staged: bool = False,
 ) -> list[str]:
     """Replace whole days of the history and keep the per-day totals in step."""
-    loaded = warehouse.replace_days(batch, HISTORY, days, staging=staging, already_staged=already_staged)
-    refresh_day_totals(warehouse, sorted(set(days)))
-    return loaded
+    return _changing_history(
+        warehouse,
+        lambda _: sorted(set(days)),
+        lambda: warehouse.replace_days(batch, HISTORY, days, staging=staging, already_staged=already_staged),
+    )
 
 
 def delete_history_days(warehouse: Warehouse, days: list[str]) -> None:
     """Remove days from the history and from the per-day totals."""
-    warehouse.delete_days(HISTORY, days)
-    refresh_day_totals(warehouse, days)
+    _changing_history(warehouse, lambda _: list(days), lambda: warehouse.delete_days(HISTORY, days))
 
 
 def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
@@ -109,8 +125,7 @@ def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     history_rows(rows).write.format("parquet").saveAsTable(warehouse.name(staging))
     staged = warehouse.spark.table(warehouse.name(staging))
     days = sorted(r[0] for r in staged.select("purchase_date").distinct().collect() if r[0] is not None)
-    warehouse.append(staged, HISTORY)
-    refresh_day_totals(warehouse, days)
+    _changing_history(warehouse, lambda _: days, lambda: warehouse.append(staged, HISTORY))
     return days
 
 
@@ -121,9 +136,11 @@ def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     imported rows afterwards, repeats included.
     """
     ensure_history(warehouse)
-    loaded = warehouse.replace_days(history_rows(rows), HISTORY, None, staging="stg_history_import")
-    refresh_day_totals(warehouse, [d for d in loaded if d is not None])
-    return loaded
+    return _changing_history(
+        warehouse,
+        lambda loaded: [d for d in loaded if d is not None],
+        lambda: warehouse.replace_days(history_rows(rows), HISTORY, None, staging="stg_history_import"),
+    )
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:

@@ -198,3 +198,18 @@ def test_mart_from_day_totals_equals_full_history_sum(spark, tables):
     assert mart(wh) == {r[0]: (None if r[1] is None else float(r[1])) for r in full}
     # 2024-03-02 twice: Kitchen 54 + 54, Gifts NULL, NULL 3 + 2 twice.
     assert mart(wh) == {"Kitchen": 108.0, "Gifts": None, None: 10.0}
+
+
+def test_failed_change_drops_totals_and_next_mart_is_right(spark, tables):
+    purchases, products = tables
+    wh = Warehouse.fresh(spark, "totals_failure")
+    pipeline.run_day(wh, purchases, products, "2024-03-01")
+    assert wh.exists(pipeline.DAY_TOTALS)
+    failing = purchases.withColumn(
+        "total_revenue",
+        F.when(F.col("purchase_id") == 104, F.raise_error(F.lit("source failed"))).otherwise(F.col("total_revenue")),
+    )
+    with pytest.raises(Exception):
+        pipeline.run_day(wh, failing, products, "2024-03-02")
+    pipeline.run_day(wh, purchases, products, "2024-03-02")
+    assert mart(wh) == {"Kitchen": 94.0, "Home": 31.0, "Gifts": None, None: 10.0}
