@@ -312,6 +312,12 @@ def compact_history_days(spark: SparkSession, source_dir: str) -> DataFrame:
 COMPACT_HISTORY_DAYS_SQL = "SELECT * FROM legacy_products_sales"
 
 
+def history_partition_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files and rows per day of the legacy history as loaded, flagging days to compact."""
+    wh, _ = _with_legacy_history(spark, source_dir, "health")
+    return pipeline.partition_health(wh)
+
+
 def export_mart_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the legacy history's category mart as headed CSV twice, and read the folder back."""
     wh, _ = _with_legacy_history(spark, source_dir, "export")

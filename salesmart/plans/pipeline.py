@@ -408,6 +408,21 @@ def files_per_day(warehouse: Warehouse, table: str = HISTORY) -> DataFrame:
     return files.groupBy("purchase_date").agg(F.count_distinct("file").alias("files"))
 
 
+def partition_health(warehouse: Warehouse, table: str = HISTORY, max_files: int = 1) -> DataFrame:
+    """Files and rows behind each day of a day-partitioned table, and whether it needs compaction.
+
+    A day needs compaction when it has more than ``max_files`` files.  One
+    aggregation over the file-name column and the day; no row leaves its task.
+    """
+    files = warehouse.spark.table(warehouse.name(table)).select(
+        "purchase_date", F.input_file_name().alias("file")
+    )
+    per_day = files.groupBy("purchase_date").agg(
+        F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("row_count")
+    )
+    return per_day.select("purchase_date", "files", "row_count", (F.col("files") > max_files).alias("needs_compaction"))
+
+
 def export_mart(warehouse: Warehouse, name: str = "agg_sales_category_csv") -> str:
     """Write the category mart as one headed CSV file into the warehouse's export folder ``name``.
 

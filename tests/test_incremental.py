@@ -118,3 +118,15 @@ def test_export_rerun_replaces_files(spark):
     assert exported == {r[0]: r[1] for r in wh.read(pipeline.MART).collect()}
     header = spark.read.text(folder).first()[0]
     assert header == "product_category,total_revenue_category"
+
+
+def test_partition_health_counts_rows_and_files(spark, data_dir):
+    from salesmart.plans import jobs
+    from salesmart.sources.tables import Sources
+
+    folder = f"{data_dir}/sf0.01"
+    health = {r.purchase_date: r for r in jobs.history_partition_health(spark, folder).collect()}
+    legacy = Sources(spark, folder).legacy_products_sales()
+    counts = {r[0]: r[1] for r in legacy.groupBy("purchase_date").count().collect()}
+    assert {d: h.row_count for d, h in health.items()} == counts
+    assert all(h.files >= 1 and h.needs_compaction == (h.files > 1) for h in health.values())
