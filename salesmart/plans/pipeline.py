@@ -252,7 +252,8 @@ def upsert_increment(
     history row of those ids is removed, wherever its day, and the enriched
     increment is added under its own day.  Only days holding an increment row
     or a replaced row are rewritten; rerunning the same increment changes
-    nothing.
+    nothing.  Earlier rows of the ids are looked up within the increment's id
+    range only, which the Parquet scan answers from row-group statistics.
     """
     window = (F.col("recorded_at") >= F.lit(recorded_from)) & (F.col("recorded_at") < F.lit(recorded_to))
     latest = latest_versions(purchases.where(window))
@@ -262,7 +263,14 @@ def upsert_increment(
     staged = warehouse.read(STG_JOIN)
     ids = staged.select("purchase_id").distinct()
     history = warehouse.read(HISTORY)
-    replaced_days = history.join(ids, "purchase_id", "left_semi").select("purchase_date")
+    # Ids outside the increment's id range cannot match; the range filter is
+    # pushed to the Parquet scan, whose row-group statistics skip the files of
+    # older days, since purchase ids rise with arrival time.
+    lo, hi = staged.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+    if lo is None:
+        return []
+    candidates = history.where(F.col("purchase_id").between(F.lit(lo), F.lit(hi)))
+    replaced_days = candidates.join(ids, "purchase_id", "left_semi").select("purchase_date")
     touched = [
         r[0]
         for r in replaced_days.unionByName(staged.select("purchase_date")).distinct().collect()
