@@ -201,15 +201,21 @@ def new_and_returning(purchases: DataFrame) -> DataFrame:
     )
 
 
-def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
+def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2, heavy_basket: int = 2000) -> DataFrame:
     """Unordered product pairs bought by one buyer on one day, in at least ``min_baskets`` baskets.
 
     A basket is the set of distinct products of a (buyer, day).  A pair can
     only reach ``min_baskets`` if each of its products does, so products below
     that support are removed before the baskets are joined with themselves on
-    (buyer, day); the pair counts are then a partial plus final aggregate.  The
-    pruned baskets are checkpointed into the shared folder so the two sides of
-    the self-join do not each recompute them.
+    (buyer, day); the pair counts are then a partial plus final aggregate.
+
+    A basket of more than ``heavy_basket`` products would put all of its pairs
+    in one task, so its work is split: its left rows are salted by product
+    into ``ceil(size / heavy_basket)`` groups and its right rows are copied
+    into every group, so each pair is still produced exactly once and each
+    task sees at most ``heavy_basket`` left rows of the basket.  Only the
+    large baskets are copied.  The pruned baskets are checkpointed into the
+    shared folder so the sides of the self-join do not each recompute them.
     """
     items = (
         purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
@@ -222,11 +228,25 @@ def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2) -> DataFrame:
         .where(F.col("support") >= min_baskets)
         .select("product_id")
     )
-    # Both sides of the self-join read this once-computed input.
-    kept = items.join(frequent, "product_id", "left_semi").checkpoint()
-    a = kept.select("user_id", "purchase_date", F.col("product_id").alias("product_a"))
-    b = kept.select("user_id", "purchase_date", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, ["user_id", "purchase_date"]).where(F.col("product_a") < F.col("product_b"))
+    kept = items.join(frequent, "product_id", "left_semi")
+    sizes = kept.groupBy("user_id", "purchase_date").agg(F.count(F.lit(1)).alias("__size"))
+    groups = F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(heavy_basket))).cast("int")
+    tagged = kept.join(sizes, ["user_id", "purchase_date"]).select(
+        "user_id", "purchase_date", "product_id", groups.alias("__groups")
+    ).checkpoint()
+    a = tagged.select(
+        "user_id",
+        "purchase_date",
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("__groups")).cast("int").alias("__salt"),
+    )
+    b = tagged.select(
+        "user_id",
+        "purchase_date",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("__groups") - 1)).alias("__salt"),
+    )
+    pairs = a.join(b, ["user_id", "purchase_date", "__salt"]).where(F.col("product_a") < F.col("product_b"))
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))

@@ -58,3 +58,16 @@ def test_report_matches_sql(spark, data_dir, scale, name, fn, sql, floats):
     folder = f"{data_dir}/{scale}" if scale != "odd" else f"{data_dir.rstrip('/')}/odd"
     problems = compare(fn(spark, folder), folder, sql, float_cols=floats)
     assert not problems, problems
+
+
+def test_pairs_with_split_baskets_match_sql(spark, data_dir):
+    from salesmart.operators.analytics import co_purchased_pairs
+    from salesmart.operators.transforms import with_valid_days
+    from salesmart.sources.tables import Sources
+
+    folder = f"{data_dir}/sf0.01"
+    purchases = with_valid_days(Sources(spark, folder).purchases())
+    # A tiny threshold makes most baskets count as large, so the split path is exercised.
+    split = co_purchased_pairs(purchases, min_baskets=2, heavy_basket=2)
+    problems = compare(split, folder, r.CO_PURCHASED_PRODUCT_PAIRS_SQL)
+    assert not problems, problems
