@@ -35,7 +35,7 @@ def _start(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse,
 
 def _with_legacy_history(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse, Sources]:
     wh, src = _start(spark, source_dir, label)
-    pipeline.import_history(wh, src.legacy_products_sales())
+    pipeline.import_history(wh, src.legacy_products_sales(), stored=True)
     return wh, src
 
 

@@ -129,17 +129,21 @@ def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     return days
 
 
-def import_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
+def import_history(warehouse: Warehouse, rows: DataFrame, stored: bool = False) -> list[str]:
     """Adopt rows written by a previous warehouse job as the history, day by day.
 
     Only the days present in ``rows`` are replaced; each holds exactly its
-    imported rows afterwards, repeats included.
+    imported rows afterwards, repeats included.  ``stored`` says ``rows`` is a
+    plain scan of stored files: it is then inserted directly instead of being
+    copied to staging first, which saves one full copy of the history.
     """
     ensure_history(warehouse)
     return _changing_history(
         warehouse,
         lambda loaded: [d for d in loaded if d is not None],
-        lambda: warehouse.replace_days(history_rows(rows), HISTORY, None, staging="stg_history_import"),
+        lambda: warehouse.replace_days(
+            history_rows(rows), HISTORY, None, staging="stg_history_import", already_staged=stored
+        ),
     )
 
 
