@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
 
-SHARD_ROWS = 20_000
-QUERY_ROWS = 4_000
+SHARD_ROWS = 4_000
+QUERY_ROWS = 10_000
 LEAF_ROWS = 128
 FOUND = "query_id long, vec_id long, score long"
 
