@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.days import day_start, is_well_formed_day, whole_days_between
+from salesmart.schemas import MONEY_SUM
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -317,3 +318,29 @@ def compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
             "revenue_change"
         ),
     )
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: buyers active, their share of the cohort, and revenue.
+
+    Purchases are first summed per buyer and month, so a busy buyer costs one row per task and month.
+    """
+    months = (
+        purchases.where(F.col("user_id").isNotNull() & is_well_formed_day("purchase_date"))
+        .groupBy("user_id", F.substring("purchase_date", 1, 7).alias("month"))
+        .agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).alias("revenue"))
+    )
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    first = Window.partitionBy("user_id")
+    cohorts = (
+        months.withColumn("number", number)
+        .withColumn("cohort_month", F.min("month").over(first))
+        .withColumn("months_since", F.col("number") - F.min("number").over(first))
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("active_buyers"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+        .withColumn("cohort_buyers", F.max(F.when(F.col("months_since") == 0, F.col("active_buyers"))).over(Window.partitionBy("cohort_month")))
+    )
+    return cohorts.select(
+        "cohort_month", "months_since", "cohort_buyers", "active_buyers",
+        (F.col("active_buyers") / F.col("cohort_buyers")).alias("retention"), "revenue",
+    )

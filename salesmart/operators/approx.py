@@ -50,6 +50,14 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("estimated_rows").desc(), F.col(key)).limit(k)
 
 
+def _drawn(rows: DataFrame, seed: int, name: str) -> DataFrame:
+    """Every row with a number from 0 to 1 drawn by its values and copy number."""
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__copy", *rows.columns), 11) / F.lit(float(1 << 53))
+    return numbered.select(*rows.columns, draw.alias(name))
+
+
 def sample_enriched(
     purchases: DataFrame,
     products: DataFrame,
@@ -60,17 +68,17 @@ def sample_enriched(
 ) -> DataFrame:
     """Keep each enriched row independently with probability ``fraction``, reproducibly.
 
-    Each purchase row draws ``u1 = rand(seed)`` and each catalog listing
-    ``u2 = rand(seed + 1)``, both at their scans, so a draw depends only on the
-    seed and the row's place in its input split.  A joined row is kept when
+    Each purchase row draws ``u1`` and each catalog listing ``u2`` from a hash of the
+    seed, the row's values and, for repeated rows, the number of the copy, so a draw does
+    not depend on how the input is split.  A joined row is kept when
     ``frac(u1 + u2) < fraction``: that is uniform for every joined row and
     independent between the two rows a listed-twice product gives, which a
     draw per purchase alone would not be.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    p = purchases.withColumn("__u1", F.rand(seed))
-    d = products.select(F.col(key).alias("__dim_key"), *attrs).withColumn("__u2", F.rand(seed + 1))
+    p = _drawn(purchases, seed, "__u1")
+    d = _drawn(products.select(F.col(key).alias("__dim_key"), *attrs), seed + 1, "__u2")
     joined = p.join(d, p[key] == d["__dim_key"], "left")
     u = F.col("__u1") + F.coalesce(F.col("__u2"), F.lit(0.0))
     draw = u - F.floor(u)

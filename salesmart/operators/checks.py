@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.days import is_well_formed_day
+from salesmart.functions.days import days_between, is_well_formed_day
 
 
 class SchemaMismatch(ValueError):
@@ -127,3 +127,22 @@ def reconcile_days(
         F.col("warehouse_revenue").cast(T.DecimalType(28, 2)).alias("warehouse_revenue"),
         status.alias("status"),
     )
+
+
+def compare_days(left: DataFrame, right: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows per calendar day of ``first`` to ``last`` in two histories, and how many have no partner in the other."""
+    columns = left.columns
+    sides = left.withColumn("n", F.lit(1)).unionByName(right.withColumn("n", F.lit(-1)))
+    rows = sides.where(F.col("purchase_date").between(first, last)).groupBy(*columns).agg(
+        F.count_if(F.col("n") > 0).alias("l"), F.count_if(F.col("n") < 0).alias("r")
+    )
+    days = rows.groupBy("purchase_date").agg(
+        F.sum("l").alias("l"), F.sum("r").alias("r"), F.sum(F.abs(F.col("l") - F.col("r"))).alias("d")
+    )
+    calendar = left.sparkSession.createDataFrame([(d,) for d in days_between(first, last)], "purchase_date string")
+    return calendar.join(days, "purchase_date", "left").select(
+        "purchase_date",
+        F.coalesce("l", F.lit(0)).alias("resumed_rows"),
+        F.coalesce("r", F.lit(0)).alias("uninterrupted_rows"),
+        F.coalesce("d", F.lit(0)).alias("differing_rows"),
+    )

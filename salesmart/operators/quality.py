@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.days import is_well_formed_day, utc_timestamp_text
+from salesmart.functions.days import MICROS_PER_DAY, day_start, is_well_formed_day, utc_timestamp_text
 from salesmart.functions.text import label_normal_form
 from salesmart.schemas import RECORDED_PURCHASE_COLUMNS
 
@@ -256,7 +256,7 @@ def csv_header_report(lines: DataFrame, expected: list[str] = EXPECTED_CSV_HEADE
     back to count later lines equal to it; no file is gathered in one place.
     """
     clean = lines.select(
-        "file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("text")
+        "file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("text")
     )
     headers = clean.groupBy("file_name").agg(
         F.min_by("text", "line_no").alias("header_line"),
@@ -283,3 +283,34 @@ def csv_header_report(lines: DataFrame, expected: list[str] = EXPECTED_CSV_HEADE
             F.coalesce(F.col("repeated_headers"), F.lit(0)).cast("bigint").alias("repeated_headers"),
         )
     )
+
+
+def late_corrections(purchases: DataFrame, history: DataFrame, grace_hours: int = 2) -> DataFrame:
+    """Purchases whose newest version came after their day was loaded, and the revenue the load missed.
+
+    A day is loaded ``grace_hours`` after it ends, if ``history`` has rows of it.
+    """
+    loaded = history.where(is_well_formed_day("purchase_date")).select("purchase_date").distinct()
+    micros = F.unix_micros(day_start("purchase_date")) + F.lit(MICROS_PER_DAY + grace_hours * 3_600_000_000)
+    newest = purchases.groupBy("purchase_id").agg(
+        F.min("recorded_at").alias("first_at"),
+        F.max_by(F.struct("purchase_date", "recorded_at", "total_revenue"), "recorded_at").alias("v"),
+    )
+    late = (
+        newest.where(F.col("first_at") < F.col("v.recorded_at"))  # one version needs no look
+        .select("purchase_id", "v.purchase_date", F.col("v.recorded_at").alias("corrected_at"), F.col("v.total_revenue").alias("corrected_revenue"))
+        .join(loaded, "purchase_date")
+        .withColumn("loaded_at", F.timestamp_micros(micros))
+        .where("corrected_at > loaded_at")
+    )
+    versions = purchases.select(
+        F.col("purchase_id").alias("o_id"), F.col("purchase_date").alias("o_day"), F.col("recorded_at").alias("o_at"), "total_revenue"
+    )
+    known = (F.col("purchase_id") == F.col("o_id")) & (F.col("purchase_date") == F.col("o_day")) & (F.col("o_at") <= F.col("loaded_at"))
+    found = late.join(versions, known, "left").groupBy("purchase_id", "purchase_date", "corrected_at", "corrected_revenue").agg(
+        F.max_by("total_revenue", "o_at").alias("loaded_revenue")
+    )
+    missed = F.coalesce("corrected_revenue", F.lit(0)) - F.coalesce("loaded_revenue", F.lit(0))
+    return found.select(
+        "purchase_id", "purchase_date", "corrected_at", "loaded_revenue", "corrected_revenue", missed.cast("decimal(19,2)").alias("missed_revenue")
+    )

@@ -16,11 +16,6 @@ from salesmart.functions.days import check_day, is_well_formed_day
 from salesmart.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, SALES_COLUMNS
 
 
-def project(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Select columns and expressions, as ``select t.*, p.x as y``."""
-    return df.select(*cols)
-
-
 def filter_day(df: DataFrame, day: str, col: str = "purchase_date") -> DataFrame:
     """Rows whose day column equals ``day`` exactly as text; NULL never matches.
 
@@ -103,14 +98,6 @@ def sum_revenue_by_category(sales: DataFrame) -> DataFrame:
     return sum_by(sales, "product_category", "total_revenue", "total_revenue_category")
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """``UNION ALL`` by column name; duplicates are kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def history_rows(df: DataFrame) -> DataFrame:
     """The nine history columns in order."""
     return df.select(*SALES_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.analytics import compare_marts
+from salesmart.operators.checks import compare_days
 from salesmart.operators.quality import mark_quarantine
 from salesmart.operators.transforms import enrich_purchases, filter_day
 from salesmart.plans import pipeline
@@ -23,7 +24,7 @@ from salesmart.plans.warehouse import Warehouse
 from salesmart.plans.reports import ENRICHED_SQL, VALID_DAY_SQL
 from salesmart.schemas import CATEGORY_MART, RECORDED_PURCHASE_COLUMNS, SALES_COLUMNS
 from salesmart.sources.csv_files import read_csv
-from salesmart.sources.csv_lines import PARSED_COLUMNS, parse_purchase_lines
+from salesmart.sources.csv_lines import PARSED_COLUMNS, parse_purchase_lines, split_parsed_lines
 from salesmart.sources.tables import Sources
 
 UTC = _dt.timezone.utc
@@ -169,7 +170,7 @@ UNION ALL {ENRICHED_DAY_SQL.format(day="2024-01-05")}"""
 def delete_history_day(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
     """Remove one day from the legacy history."""
     wh, _ = _with_legacy_history(spark, source_dir, "delete")
-    pipeline.delete_history_days(wh, [day])
+    wh.delete_days(pipeline.HISTORY, [day])
     return wh.read(pipeline.HISTORY)
 
 
@@ -180,7 +181,7 @@ def replace_history_day(spark: SparkSession, source_dir: str, day: str = "2023-0
     """Replace one day of the legacy history with a fresh enriched batch, twice; one copy remains."""
     wh, src = _with_legacy_history(spark, source_dir, "replace")
     for _ in range(2):
-        pipeline.replace_history_days(wh, _enriched_day(src, day), [day])
+        wh.replace_days(_enriched_day(src, day), pipeline.HISTORY, [day])
     return wh.read(pipeline.HISTORY)
 
 
@@ -302,6 +303,57 @@ FROM purchases p LEFT JOIN products d ON p.product_id = d.product_id
 WHERE p.purchase_date IN (SELECT purchase_date FROM touched) AND p.recorded_at < TIMESTAMPTZ '2024-01-08 00:00:00+00'"""
 
 
+def continue_incremental_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the legacy history up to date from the start of 2024 on, a quarter at a time."""
+    wh, src = _with_legacy_history(spark, source_dir, "continued")
+    pipeline.store_mark(wh, "purchases", _dt.datetime(2024, 1, 1, tzinfo=UTC))
+    pipeline.continue_loads(wh, src.purchases(), src.products(), _dt.timedelta(days=91))
+    return wh.read(pipeline.HISTORY)
+
+
+CONTINUE_INCREMENTAL_LOADS_SQL = f"""WITH touched AS (
+  SELECT DISTINCT purchase_date FROM purchases WHERE recorded_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND {VALID_DAY_SQL}
+)
+SELECT * FROM legacy_products_sales WHERE purchase_date NOT IN (SELECT purchase_date FROM touched)
+UNION ALL SELECT * FROM ({ENRICHED_SQL}) WHERE purchase_date IN (SELECT purchase_date FROM touched)"""
+
+
+class BackfillStopped(Exception):
+    """Raised to stop a backfill between two chunks."""
+
+
+def backfill_resume_check(
+    spark: SparkSession, source_dir: str, first: str = "2023-01-01", last: str = "2023-12-31", chunks_before_stop: int = 2
+) -> DataFrame:
+    """Per day, how a backfill that was stopped and resumed differs from one that ran through."""
+    resumed, src = _with_legacy_history(spark, source_dir, "resumed")
+    through, _ = _with_legacy_history(spark, source_dir, "through")
+    pipeline.backfill(through, src.purchases(), src.products(), first, last)
+    loaded: list[list[str]] = []
+
+    def stop(chunk: list[str]) -> None:
+        loaded.append(chunk)
+        if len(loaded) == chunks_before_stop:
+            raise BackfillStopped
+
+    def run(after_chunk=None) -> None:
+        pipeline.backfill(
+            resumed, src.purchases(), src.products(), first, last, run_id="yearly", days_per_job=92, after_chunk=after_chunk
+        )
+
+    try:
+        run(stop)
+    except BackfillStopped:
+        run()
+    return compare_days(resumed.read(pipeline.HISTORY), through.read(pipeline.HISTORY), first, last)
+
+
+BACKFILL_RESUME_CHECK_SQL = f"""SELECT strftime(d, '%Y-%m-%d') AS purchase_date, count(purchase_id) AS resumed_rows,
+       count(purchase_id) AS uninterrupted_rows, 0 AS differing_rows
+FROM generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY) t(d)
+LEFT JOIN ({ENRICHED_SQL}) e ON e.purchase_date = strftime(d, '%Y-%m-%d') GROUP BY 1"""
+
+
 def compact_history_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compact every day of the legacy history into fewer files."""
     wh, _ = _with_legacy_history(spark, source_dir, "compact")
@@ -368,7 +420,8 @@ FROM r"""
 def read_purchases_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse partner CSV lines into typed purchases; quarantined lines go to their own table."""
     wh, src = _start(spark, source_dir, "partner_csv")
-    accepted, quarantined = parse_purchase_lines(src.purchase_csv_lines())
+    parse_purchase_lines(src.purchase_csv_lines()).write.saveAsTable(wh.name("partner_lines"))
+    accepted, quarantined = split_parsed_lines(wh.read("partner_lines"))
     accepted.write.saveAsTable(wh.name("partner_purchases"))
     quarantined.write.saveAsTable(wh.name("partner_purchases_quarantine"))
     return wh.read("partner_purchases", PARSED_COLUMNS)

@@ -6,20 +6,17 @@ Every job that changes history computes the new rows of the days it touches,
 stages them, and swaps them in with ``Warehouse.replace_days``; days it does
 not touch are never rewritten.
 
-Beside the history, ``agg_sales_category_day`` keeps revenue per (day,
-category), recomputed for exactly the days a job touched.  The category mart
-is the sum of those per-day totals: equal to summing the whole history, but
-read from one row per day and category.  History changes therefore go through
-``replace_history_days``, ``delete_history_days`` and ``append_history``.
+The category mart is always summed from the history itself, so it is right
+however the history was changed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.days import check_day, days_between, is_well_formed_day
 from salesmart.operators.checks import differing_days
@@ -28,13 +25,14 @@ from salesmart.operators.transforms import enrich_purchases, filter_day_range, h
 from salesmart.plans.loads import STG_JOIN, STG_PRODUCTS, STG_PURCHASES, load_day, load_snapshot
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import CATEGORY_MART, MONEY_SUM, PURCHASE_COLUMNS, SALES_COLUMNS
+from salesmart.session import fresh_name
 from salesmart.sources.csv_files import write_csv
 
 HISTORY = "products_sales"
 MART = "agg_sales_category"
-DAY_TOTALS = "agg_sales_category_day"
 LOAD_LOG = "load_log"
 WATERMARKS = "load_watermarks"
+_EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def ensure_history(warehouse: Warehouse) -> None:
@@ -43,90 +41,9 @@ def ensure_history(warehouse: Warehouse) -> None:
         warehouse.create(t)
 
 
-DAY_TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("purchase_date", T.StringType()),
-        T.StructField("product_category", T.StringType()),
-        T.StructField("revenue", MONEY_SUM),
-        T.StructField("purchase_rows", T.LongType()),
-    ]
-)
-
-
-def _day_totals_of(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("purchase_date", "product_category").agg(
-        F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
-        F.count(F.lit(1)).alias("purchase_rows"),
-    ).select(*DAY_TOTALS_SCHEMA.fieldNames())
-
-
-def refresh_day_totals(warehouse: Warehouse, days: list[str]) -> None:
-    """Recompute revenue per (day, category) for ``days`` from the history.
-
-    Only those days' partitions of the history are read.  The totals table is
-    small (one row per day and category), so it is rebuilt whole: the other
-    days' rows are kept and the refreshed days' rows replaced.  It is first
-    built by a mart rebuild and kept in step from then on; before it exists
-    there is nothing to refresh.
-    """
-    if not days or not warehouse.exists(DAY_TOTALS):
-        return
-    days = sorted(set(days))
-    fresh = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"]).where(
-        F.col("purchase_date").isin(days)
-    )
-    kept = warehouse.read(DAY_TOTALS, DAY_TOTALS_SCHEMA.fieldNames()).where(~F.col("purchase_date").isin(days))
-    warehouse.rebuild(kept.unionByName(_day_totals_of(fresh)), DAY_TOTALS)
-
-
-def _changing_history(warehouse: Warehouse, days_of, change):
-    """Run a history change, then refresh the totals of the days it touched.
-
-    If either step fails the totals may no longer match the history, so they
-    are dropped; the next mart rebuild builds them again from the history.
-    """
-    try:
-        result = change()
-        refresh_day_totals(warehouse, days_of(result))
-    except Exception:
-        warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.name(DAY_TOTALS)}")
-        raise
-    return result
-
-
-def replace_history_days(
-    warehouse: Warehouse,
-    batch: DataFrame,
-    days: list[str],
-    staging: str | None = None,
-    already_staged: bool = False,
-) -> list[str]:
-    """Replace whole days of the history and keep the per-day totals in step."""
-    return _changing_history(
-        warehouse,
-        lambda _: sorted(set(days)),
-        lambda: warehouse.replace_days(batch, HISTORY, days, staging=staging, already_staged=already_staged),
-    )
-
-
-def delete_history_days(warehouse: Warehouse, days: list[str]) -> None:
-    """Remove days from the history and from the per-day totals."""
-    _changing_history(warehouse, lambda _: list(days), lambda: warehouse.delete_days(HISTORY, days))
-
-
-def append_history(warehouse: Warehouse, rows: DataFrame) -> list[str]:
-    """Append rows to the history, keeping duplicates; returns the days they touched.
-
-    The rows are staged first, so the days they touch are known without
-    computing them twice, and those days' totals are refreshed.
-    """
-    staging = "stg_history_append"
-    warehouse.spark.sql(f"DROP TABLE IF EXISTS {warehouse.name(staging)}")
-    history_rows(rows).write.format("parquet").saveAsTable(warehouse.name(staging))
-    staged = warehouse.spark.table(warehouse.name(staging))
-    days = sorted(r[0] for r in staged.select("purchase_date").distinct().collect() if r[0] is not None)
-    _changing_history(warehouse, lambda _: days, lambda: warehouse.append(staged, HISTORY))
-    return days
+def append_history(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Append rows to the history, keeping duplicates."""
+    warehouse.append(history_rows(rows), HISTORY)
 
 
 def import_history(warehouse: Warehouse, rows: DataFrame, stored: bool = False) -> list[str]:
@@ -138,28 +55,20 @@ def import_history(warehouse: Warehouse, rows: DataFrame, stored: bool = False)
     copied to staging first, which saves one full copy of the history.
     """
     ensure_history(warehouse)
-    return _changing_history(
-        warehouse,
-        lambda loaded: [d for d in loaded if d is not None],
-        lambda: warehouse.replace_days(
-            history_rows(rows), HISTORY, None, staging="stg_history_import", already_staged=stored
-        ),
+    return warehouse.replace_days(
+        history_rows(rows), HISTORY, None, staging="stg_history_import", already_staged=stored
     )
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace the revenue-by-category mart with sums over the whole history.
 
-    The sums come from the per-day totals.  The first rebuild builds them from
-    the whole history (two columns); later history changes keep them in step,
-    so later rebuilds read one row per day and category.
+    Two columns of the history are read, and each task sends one row per category.
     """
-    if not warehouse.exists(DAY_TOTALS):
-        # Built whole under a new name and renamed, so it exists only when complete.
-        rows = warehouse.read(HISTORY, ["purchase_date", "product_category", "total_revenue"])
-        warehouse.rebuild(_day_totals_of(rows), DAY_TOTALS)
-    totals = warehouse.read(DAY_TOTALS, ["product_category", "revenue"])
-    mart = totals.groupBy("product_category").agg(F.sum("revenue").cast(MONEY_SUM).alias("total_revenue_category"))
+    sales = warehouse.read(HISTORY, ["product_category", "total_revenue"])
+    mart = sales.groupBy("product_category").agg(
+        F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue_category")
+    )
     warehouse.rebuild(mart.select(*CATEGORY_MART.fieldNames()), MART)
 
 
@@ -179,7 +88,7 @@ def run_day(
     load_snapshot(warehouse, products)
     enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
     warehouse.overwrite(enriched, STG_JOIN)
-    loaded = replace_history_days(warehouse, warehouse.read(STG_JOIN), [day], already_staged=True)
+    loaded = warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, [day], already_staged=True)
     rebuild_mart(warehouse)
     if clear_staging:
         warehouse.clear(STG_PURCHASES, STG_PRODUCTS, STG_JOIN)
@@ -212,21 +121,26 @@ def backfill(
     last: str,
     run_id: str | None = None,
     days_per_job: int | None = None,
+    after_chunk: Callable[[list[str]], None] | None = None,
 ) -> list[str]:
     """Load every day of ``[first, last]`` into history, then rebuild the mart.
 
     The whole range is one filter, one join and one multi-day replacement;
     with ``days_per_job`` it is cut into chunks, each swapped in by its own
-    job.  Finished chunks are recorded in a load log under ``run_id``, so
-    running again with the same id resumes after the last finished chunk, and
-    because every chunk replaces its days, redoing one never doubles rows.
+    job.  Finished chunks are recorded in a load log under ``run_id``.  A run that
+    stopped partway resumes when it is called again with its id; every other
+    call loads all days again, also one with the id of a finished run.  Every
+    chunk replaces its days, so redoing one never doubles rows.  ``after_chunk``
+    is called with the days of each chunk once they are in history.
     Range days without purchases end empty; days outside the range are not
     touched.
     """
     days = days_between(first, last)
-    run_id = run_id or f"backfill_{first}_{last}"
+    run_id = run_id or fresh_name("backfill")
     ensure_history(warehouse)
     done = completed_days(warehouse, run_id)
+    if done >= set(days):
+        done = set()
     size = days_per_job or len(days)
     chunks = [days[i : i + size] for i in range(0, len(days), size)]
     for chunk in chunks:
@@ -237,8 +151,10 @@ def backfill(
         load_snapshot(warehouse, products)
         enriched = enrich_purchases(warehouse.read(STG_PURCHASES), warehouse.read(STG_PRODUCTS))
         warehouse.overwrite(enriched, STG_JOIN)
-        replace_history_days(warehouse, warehouse.read(STG_JOIN), chunk, already_staged=True)
+        warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, chunk, already_staged=True)
         _log_loaded(warehouse, run_id, chunk)
+        if after_chunk:
+            after_chunk(chunk)
     rebuild_mart(warehouse)
     return days
 
@@ -287,7 +203,7 @@ def upsert_increment(
         .join(ids, "purchase_id", "left_anti")
         .select(*SALES_COLUMNS)
     )
-    replace_history_days(warehouse, kept_old.unionByName(staged), touched, staging="stg_upsert")
+    warehouse.replace_days(kept_old.unionByName(staged), HISTORY, touched, staging="stg_upsert")
     return sorted(touched)
 
 
@@ -310,11 +226,11 @@ def reload_mismatched_days(
     staged = warehouse.read(STG_JOIN)
     history = warehouse.read(HISTORY).where(F.col("purchase_date").between(first, last))
     days = sorted(r[0] for r in differing_days(history, staged).collect() if r[0] is not None)
-    log = warehouse.spark.createDataFrame([(d,) for d in days], "purchase_date string")
-    warehouse.rebuild(log, log_table)
     if days:
         batch = staged.where(F.col("purchase_date").isin(days))
-        replace_history_days(warehouse, batch, days, already_staged=True)
+        warehouse.replace_days(batch, HISTORY, days, already_staged=True)
+    log = warehouse.spark.createDataFrame([(d,) for d in days], "purchase_date string")
+    warehouse.rebuild(log, log_table)
     return days
 
 
@@ -329,10 +245,13 @@ def load_recorded_window(
     """Reload every day touched by rows recorded in ``[window_start, window_end)``.
 
     Each touched day is replaced by all its purchases recorded before the
-    window's end, so late rows and corrections reach history.  The window end
-    is stored as the next run's start; rerunning a window gives the same
-    history.
+    window's end, so late rows and corrections reach history.  If later windows
+    have been loaded already, rows up to the latest of their ends stay too, so
+    rerunning an older window changes nothing.  The window end is stored as the
+    next run's start once the days are in history.
     """
+    mark = next_window_start(warehouse, source)
+    upto = window_end if mark is None else max(window_end, mark)
     arrived = purchases.where(
         (F.col("recorded_at") >= F.lit(window_start)) & (F.col("recorded_at") < F.lit(window_end))
     )
@@ -342,15 +261,16 @@ def load_recorded_window(
     )
     if touched:
         rows = purchases.where(
-            F.col("purchase_date").isin(touched) & (F.col("recorded_at") < F.lit(window_end))
+            F.col("purchase_date").isin(touched) & (F.col("recorded_at") < F.lit(upto))
         ).select(*PURCHASE_COLUMNS)
         warehouse.overwrite(enrich_purchases(rows, products), STG_JOIN)
-        replace_history_days(warehouse, warehouse.read(STG_JOIN), touched, already_staged=True)
-    _store_watermark(warehouse, source, window_end)
+        warehouse.replace_days(warehouse.read(STG_JOIN), HISTORY, touched, already_staged=True)
+    store_mark(warehouse, source, window_end)
     return touched
 
 
-def _store_watermark(warehouse: Warehouse, source: str, end: _dt.datetime) -> None:
+def store_mark(warehouse: Warehouse, source: str, end: _dt.datetime) -> None:
+    """Remember ``end`` as the start of the next load of ``source``."""
     if not warehouse.exists(WATERMARKS):
         warehouse.spark.sql(
             f"CREATE TABLE {warehouse.name(WATERMARKS)} (source string, next_start timestamp, "
@@ -360,17 +280,40 @@ def _store_watermark(warehouse: Warehouse, source: str, end: _dt.datetime) -> No
     warehouse.append(row.withColumn("stored_at", F.current_timestamp()), WATERMARKS)
 
 
-def next_window_start(warehouse: Warehouse, source: str = "purchases"):
+def next_window_start(warehouse: Warehouse, source: str = "purchases") -> _dt.datetime | None:
     """Where the next incremental load of ``source`` starts, or None before the first."""
     if not warehouse.exists(WATERMARKS):
         return None
     row = (
         warehouse.read(WATERMARKS, ["source", "next_start"])
         .where(F.col("source") == source)
-        .agg(F.max("next_start"))
+        .agg(F.unix_micros(F.max("next_start")))
         .first()
     )
-    return row[0]
+    return None if row[0] is None else _EPOCH + _dt.timedelta(microseconds=row[0])
+
+
+def continue_loads(
+    warehouse: Warehouse,
+    purchases: DataFrame,
+    products: DataFrame,
+    step: _dt.timedelta,
+    source: str = "purchases",
+) -> list[_dt.datetime]:
+    """Load window after window of ``step`` from the stored mark, until no later purchase is left.
+
+    Returns the windows' ends.  A window that fails leaves the mark where it
+    was, so the next call covers its rows.
+    """
+    ends = []
+    while True:
+        start = next_window_start(warehouse, source)
+        if start is None:
+            raise ValueError(f"no load of {source} has stored where the next one starts")
+        if purchases.where(F.col("recorded_at") >= F.lit(start)).isEmpty():
+            return ends
+        ends.append(start + step)
+        load_recorded_window(warehouse, purchases, products, start, ends[-1], source)
 
 
 def compact_days(warehouse: Warehouse, table: str = HISTORY, rows_per_file: int = 5_000_000) -> list[str]:

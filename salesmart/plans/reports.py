@@ -674,3 +674,46 @@ def stratified_sample_by_category(
     src = Sources(spark, source_dir)
     purchases = with_valid_days(src.purchases()).select(*PURCHASE_COLUMNS)
     return approx.sample_enriched(purchases, src.products(), fraction, seed)
+
+
+def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers by month of first purchase: how many buy in each later month, and what they spend."""
+    return analytics.cohort_retention(Sources(spark, source_dir).purchases())
+
+
+BUYER_COHORT_RETENTION_SQL = f"""WITH m AS (
+  SELECT user_id, purchase_date[:7] AS month, coalesce(sum(total_revenue), 0) AS revenue
+  FROM purchases WHERE user_id IS NOT NULL AND {VALID_DAY_SQL} GROUP BY 1, 2
+), c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM m),
+g AS (
+  SELECT cohort_month, date_diff('month', (cohort_month || '-01')::DATE, (month || '-01')::DATE) AS months_since,
+         count(*) AS active_buyers, sum(revenue) AS revenue
+  FROM c GROUP BY 1, 2
+)
+SELECT cohort_month, months_since, max(active_buyers) FILTER (months_since = 0) OVER (PARTITION BY cohort_month) AS cohort_buyers,
+       active_buyers, active_buyers / max(active_buyers) FILTER (months_since = 0) OVER (PARTITION BY cohort_month) AS retention, revenue
+FROM g"""
+
+
+def late_correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrections that came after their day was loaded into the legacy history, with the revenue it missed."""
+    src = Sources(spark, source_dir)
+    return quality.late_corrections(src.purchases(), src.legacy_products_sales())
+
+
+LATE_CORRECTION_AUDIT_SQL = f"""WITH n AS (
+  SELECT * FROM purchases
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY recorded_at DESC) = 1
+      AND min(recorded_at) OVER (PARTITION BY purchase_id) < recorded_at
+), l AS (
+  SELECT n.*, (purchase_date::DATE + INTERVAL 26 HOUR)::TIMESTAMP AT TIME ZONE 'UTC' AS loaded_at FROM n
+  WHERE {VALID_DAY_SQL} AND purchase_date IN (SELECT purchase_date FROM legacy_products_sales)
+), r AS (
+  SELECT l.purchase_id, l.purchase_date, l.recorded_at AS corrected_at, l.total_revenue AS corrected_revenue,
+    (SELECT arg_max_null(p.total_revenue, p.recorded_at) FROM purchases p WHERE p.purchase_id = l.purchase_id
+       AND p.purchase_date = l.purchase_date AND p.recorded_at <= l.loaded_at) AS loaded_revenue
+  FROM l WHERE l.recorded_at > l.loaded_at
+)
+SELECT purchase_id, purchase_date, corrected_at, loaded_revenue, corrected_revenue,
+       coalesce(corrected_revenue, 0) - coalesce(loaded_revenue, 0) AS missed_revenue
+FROM r"""

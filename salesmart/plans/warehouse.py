@@ -122,17 +122,25 @@ class Warehouse:
         return True
 
     def rebuild(self, df: DataFrame, table: str) -> None:
-        """Replace a flat ``table`` with ``df``: build it under a new name, drop, rename.
+        """Replace a flat ``table`` with ``df``: build it beside the old one, then swap the names.
 
-        A failed build leaves the previous table untouched.  Between the drop and
-        the rename the table is briefly absent.  Day-partitioned tables change
-        through ``replace_days`` instead.
+        The old table is dropped only when the new one has its name.  If a run
+        stopped during the swap, the next rebuild first gives the table that was left
+        its name back, so some complete version exists at all times.
         """
-        next_table = f"{table}__next"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(next_table)}")
-        df.write.format("parquet").mode("errorifexists").saveAsTable(self.name(next_table))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(next_table)} RENAME TO {self.name(table)}")
+        following, previous = f"{table}__next", f"{table}__old"
+        for left in (previous, following):
+            if self.exists(left) and not self.exists(table):
+                self._rename(left, table)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(left)}")
+        df.write.format("parquet").mode("errorifexists").saveAsTable(self.name(following))
+        if self.exists(table):
+            self._rename(table, previous)
+        self._rename(following, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(previous)}")
+
+    def _rename(self, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
 
     # -- row changes -----------------------------------------------------
 
@@ -198,7 +206,6 @@ class Warehouse:
         days: Iterable[str] | None,
         staging: str | None = None,
         already_staged: bool = False,
-        present_days: Iterable[str] | None = None,
     ) -> list[str]:
         """Make ``batch`` the whole content of ``days`` in a day-partitioned table.
 
@@ -209,8 +216,6 @@ class Warehouse:
         2. The staged days are read with one small aggregate; a batch holding
            rows of any day outside ``days`` is refused before anything is
            replaced.  ``days=None`` replaces exactly the days the batch holds.
-           A caller that knows which days its batch holds passes them as
-           ``present_days``, and the batch is then written without staging.
         3. The rows overwrite only the days they hold, in one job whose commit
            swaps each day's folder.  The rows are rebalanced by day: adaptive
            execution splits a day too large for one task and packs small days
@@ -223,22 +228,16 @@ class Warehouse:
         requested = None if days is None else sorted({check_day(d) for d in days})
         self._require_dynamic(table)
         target_cols = self.columns(table)
-        if present_days is not None:
+        if already_staged:
             staged = batch.select(*target_cols)
-            present = sorted(set(present_days))
         else:
-            if already_staged:
-                staged = batch.select(*target_cols)
-            else:
-                staging = staging or f"stg_{table}_batch"
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
-                batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(
-                    self.name(staging)
-                )
-                staged = self.spark.table(self.name(staging)).select(*target_cols)
-            present = sorted(
-                (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
-            )
+            staging = staging or f"stg_{table}_batch"
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
+            batch.select(*target_cols).write.format("parquet").mode("errorifexists").saveAsTable(self.name(staging))
+            staged = self.spark.table(self.name(staging)).select(*target_cols)
+        present = sorted(
+            (r[0] for r in staged.select(DAY).distinct().collect()), key=lambda d: (d is None, d)
+        )
         if requested is not None:
             outside = [str(d) for d in present if d not in requested]
             if outside:
@@ -246,9 +245,7 @@ class Warehouse:
                     f"batch for {requested[0]}..{requested[-1]} holds rows of other days: {outside[:5]}"
                 )
         if present:
-            if len(present) > 1:
-                staged = staged.hint("rebalance", DAY)
-            staged.write.insertInto(self.name(table), overwrite=True)
+            staged.hint("rebalance", DAY).write.insertInto(self.name(table), overwrite=True)
         if requested is not None:
             self.delete_days(table, [d for d in requested if d not in set(present)])
         return present

@@ -41,15 +41,14 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_purchase_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split CSV lines into typed purchase rows and quarantined lines.
+def parse_purchase_lines(lines: DataFrame) -> DataFrame:
+    """Each line with the seven purchase columns, or with the ``reason`` it does not parse.
 
-    Returns ``(accepted, quarantined)``.  ``accepted`` has ``file_name``,
-    ``line_no`` and the seven purchase columns; ``quarantined`` has
-    ``file_name``, ``line_no``, ``line`` and ``reason``.
+    Headers, their repeats and blank lines of a well-headed file are skipped; a file
+    with another header is quarantined whole, with every line it has.
     """
     clean = lines.select(
-        "file_name", "line_no", "line", F.regexp_replace("line", "\r$", "").alias("text")
+        "file_name", "line_no", "line", F.regexp_replace("line", r"\r\z", "").alias("text")
     )
     headers = clean.groupBy("file_name").agg(
         F.min_by("text", "line_no").alias("header_line"),
@@ -68,9 +67,12 @@ def parse_purchase_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     j = clean.join(headers, "file_name")
     body = j.where(
-        (F.col("line_no") > F.col("header_no"))
-        & (F.col("text") != F.col("header_line"))
-        & (_strip(F.col("text")) != "")
+        ~F.col("header_ok")
+        | (
+            (F.col("line_no") > F.col("header_no"))
+            & (F.col("text") != F.col("header_line"))
+            & (_strip(F.col("text")) != "")
+        )
     )
     fields = F.split(F.col("text"), ",", -1)
     parsed = body.withColumn("__fields", fields)
@@ -98,18 +100,16 @@ def parse_purchase_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~count_ok, F.lit("field_count"))
         .when(F.size(field_problems) > 0, F.array_join(field_problems, ","))
     )
-    staged = parsed.select(
+    return parsed.select(
         "file_name",
         "line_no",
         "line",
         reason.alias("reason"),
         *[F.when(F.col("header_ok") & count_ok, values[c]).alias(c) for c in PURCHASE_COLUMNS],
     )
-    accepted = staged.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-    bad_header_lines = j.where(~F.col("header_ok") & (F.col("line_no") == F.col("header_no"))).select(
-        "file_name", "line_no", "line", F.lit("bad_header").alias("reason")
-    )
-    quarantined = staged.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    ).unionByName(bad_header_lines)
-    return accepted, quarantined
+
+
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, quarantined)``: typed purchase rows, and the other lines with their reason."""
+    accepted = parsed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    return accepted, parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

@@ -64,9 +64,3 @@ class Sources:
 
     def legacy_products_sales(self) -> DataFrame:
         return self.table("legacy_products_sales")
-
-
-def read_table(spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every row and column of a catalog table, in declared order when a schema is given."""
-    df = spark.table(name)
-    return conform(df, schema) if schema is not None else df

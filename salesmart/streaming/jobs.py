@@ -17,18 +17,15 @@ runs then behave like an always-on stream without holding a cluster.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesmart.functions.days import MICROS_PER_DAY, day_start, is_well_formed_day
+from salesmart.functions.days import MICROS_PER_DAY, day_key, day_start, is_well_formed_day
 from salesmart.operators.transforms import enrich, enrich_purchases
-from salesmart.schemas import PRODUCTS_SALES, PURCHASE_COLUMNS, RECORDED_PURCHASES
+from salesmart.schemas import MONEY_SUM, PRODUCTS_SALES, PURCHASE_COLUMNS, RECORDED_PURCHASES
 
 
 def purchase_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -87,28 +84,47 @@ def read_stream_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.schema(PRODUCTS_SALES).parquet(history_path).select(*PRODUCTS_SALES.fieldNames())
 
 
-def stream_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str, delay: str = "7 days") -> None:
-    """Emit each distinct purchase row once.
+def stream_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str) -> None:
+    """Emit each distinct purchase row once, in whatever order and however late rows arrive.
 
-    Rows equal in (purchase_id, recorded_at) are copies, so those two columns
-    are the deduplication key.  The watermark on ``recorded_at`` lets the
-    state forget keys older than ``delay`` behind the newest arrival; a copy
-    arriving later than that would be dropped as late, so ``delay`` must cover
-    how far out of order the source delivers rows.
+    Rows equal in (purchase_id, recorded_at) are copies.  The output is kept by
+    day of ``recorded_at``, so a batch is compared with what earlier batches
+    wrote for its own days only, and no state has to be forgotten.
     """
-    deduped = stream.withWatermark("recorded_at", delay).dropDuplicates(["purchase_id", "recorded_at"])
+    key = ["purchase_id", "recorded_at"]
+    stored = T.StructType(
+        RECORDED_PURCHASES.fields
+        + [T.StructField("batch_id", T.LongType()), T.StructField("recorded_day", T.StringType())]
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(key).withColumn("recorded_day", day_key("recorded_at"))
+        if batch_id > 0:
+            new.persist()
+            days = [r[0] for r in new.select("recorded_day").distinct().collect()]
+            earlier = batch.sparkSession.read.schema(stored).parquet(out_path)
+            seen = earlier.where((F.col("batch_id") < batch_id) & F.col("recorded_day").isin(days)).select(*key)
+            _append(new.join(seen, key, "left_anti").select(*new.columns), out_path, batch_id, "recorded_day")
+            new.unpersist()
+        else:
+            _append(new, out_path, batch_id, "recorded_day")
+
     _run(
-        deduped.writeStream.format("parquet")
-        .option("path", out_path)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_parquet_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def _append(batch: DataFrame, out_path: str, batch_id: int, *partition_by: str) -> None:
+    batch.write.partitionBy(*partition_by).mode("append").parquet(f"{out_path}/batch_id={batch_id}")
+
+
+def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """The rows ``stream_dedupe`` emitted; a batch that was replayed after a failure counts once."""
+    rows = spark.read.schema(RECORDED_PURCHASES).parquet(path).select(*RECORDED_PURCHASES.fieldNames())
+    return rows.dropDuplicates(["purchase_id", "recorded_at"])
 
 
 def stream_category_totals(
@@ -148,22 +164,13 @@ def latest_complete_batch(spark: SparkSession, out_path: str, schema: T.StructTy
 
 # -- revenue per day with a lateness bound --------------------------------------
 
-DAY_TOTALS_STATE = T.StructType(
-    [
-        T.StructField("rows", T.LongType()),
-        T.StructField("revenue_cents", T.LongType()),
-        T.StructField("has_revenue", T.BooleanType()),
-        T.StructField("deadline_ms", T.LongType()),
-    ]
-)
-
-DAY_TOTALS_OUT = T.StructType(
+DAY_TOTALS = T.StructType(
     [
         T.StructField("purchase_date", T.StringType()),
         T.StructField("product_category", T.StringType()),
         T.StructField("purchase_rows", T.LongType()),
-        T.StructField("revenue_cents", T.LongType()),
-        T.StructField("final", T.BooleanType()),
+        T.StructField("revenue", MONEY_SUM),
+        T.StructField("newest", T.TimestampType()),
     ]
 )
 
@@ -174,82 +181,32 @@ def stream_daily_revenue(
     out_path: str,
     checkpoint_dir: str,
     lateness: _dt.timedelta = _dt.timedelta(days=2),
-    disorder: str = "1 hour",
 ) -> None:
     """Revenue and rows per (day, category), counting rows recorded before the day's end plus ``lateness``.
 
     A row of day d counts when ``recorded_at < d + 1 day + lateness``; later
-    rows and rows without a well-formed day are dropped, so the totals do not
-    depend on how the stream is cut into batches.  Each (day, category) keeps
-    its running totals in state; every update is emitted as provisional, and
-    once the watermark on arrival time passes the day's bound the final totals
-    are emitted and the state is dropped.  ``disorder`` is how far out of
-    arrival order rows may come.  Each micro-batch's emissions are appended
-    under its batch id; the newest emission per key is the current answer.
+    rows and rows without a well-formed day are left out.  That depends on the row
+    alone, so files may land in any order.  The state is one small row per day and
+    category; each micro-batch appends the totals it changed under its batch id,
+    and the newest totals per key are the current answer.
     """
-    bound = int(lateness.total_seconds() * 1_000_000)
-    deadline = F.unix_micros(day_start("purchase_date")) + F.lit(MICROS_PER_DAY + bound)
-    counted = stream.where(
-        is_well_formed_day("purchase_date") & (F.unix_micros("recorded_at") < deadline)
-    ).select(
-        "purchase_date",
-        "product_id",
-        "recorded_at",
-        (F.col("total_revenue") * 100).cast("long").alias("revenue_cents"),
-        F.floor(deadline / 1000).cast("long").alias("deadline_ms"),
-    )
-    enriched = enrich(
-        counted, products, "product_id", ["product_category"],
-        ["purchase_date", "product_id", "recorded_at", "revenue_cents", "deadline_ms"],
-    )
-
-    # Defined here so it is shipped to the Python workers by value.
-    def day_totals(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Running totals of one (day, category); final once the day's lateness bound has passed."""
-        day, category = key
-        if state.hasTimedOut:
-            rows, cents, has_revenue, _ = state.get
-            state.remove()
-            yield pd.DataFrame(
-                [[day, category, rows, cents if has_revenue else None, True]],
-                columns=[f.name for f in DAY_TOTALS_OUT.fields],
-            )
-            return
-        rows, cents, has_revenue, deadline = state.get if state.exists else (0, 0, False, None)
-        for pdf in batches:
-            rows += len(pdf)
-            present = pdf["revenue_cents"].dropna()
-            cents += int(present.sum())
-            has_revenue = has_revenue or len(present) > 0
-            deadline = int(pdf["deadline_ms"].iloc[0])
-        state.update((rows, cents, has_revenue, deadline))
-        state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            [[day, category, rows, cents if has_revenue else None, False]],
-            columns=[f.name for f in DAY_TOTALS_OUT.fields],
-        )
-
+    counted = stream.where(is_well_formed_day("purchase_date") & (F.col("recorded_at") < _bound(lateness)))
+    columns = ["purchase_date", "product_id", "recorded_at", "total_revenue"]
     totals = (
-        enriched.withWatermark("recorded_at", disorder)
+        enrich(counted.select(*columns), products, "product_id", ["product_category"], columns)
         .groupBy("purchase_date", "product_category")
-        .applyInPandasWithState(
-            day_totals,
-            DAY_TOTALS_OUT,
-            DAY_TOTALS_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+        .agg(
+            F.count(F.lit(1)).alias("purchase_rows"),
+            F.sum("total_revenue").cast(MONEY_SUM).alias("revenue"),
+            F.max("recorded_at").alias("newest"),
         )
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{out_path}/batch_id={batch_id}"
-        )
+        batch.write.mode("append").parquet(f"{out_path}/batch_id={batch_id}")
 
     _run(
-        totals.writeStream.outputMode("append")
+        totals.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -257,16 +214,25 @@ def stream_daily_revenue(
     )
 
 
-def read_daily_revenue(spark: SparkSession, out_path: str) -> DataFrame:
-    """Newest totals per (day, category) written by ``stream_daily_revenue``."""
-    schema = T.StructType(DAY_TOTALS_OUT.fields + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(schema).parquet(out_path)
-    newest = df.groupBy("purchase_date", "product_category").agg(
-        F.max_by(F.struct("purchase_rows", "revenue_cents", "final"), F.struct("batch_id", "final")).alias("t")
+def _bound(lateness: _dt.timedelta) -> Column:
+    """When a purchase day stops accepting rows."""
+    late = MICROS_PER_DAY + int(lateness.total_seconds() * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(day_start("purchase_date")) + F.lit(late))
+
+
+def read_daily_revenue(
+    spark: SparkSession, out_path: str, lateness: _dt.timedelta = _dt.timedelta(days=2)
+) -> DataFrame:
+    """Newest totals per (day, category) written by ``stream_daily_revenue``.
+
+    ``final`` says that a purchase recorded after the day's bound has been seen.
+    """
+    schema = T.StructType(DAY_TOTALS.fields + [T.StructField("batch_id", T.LongType())])
+    written = spark.read.schema(schema).parquet(out_path)
+    newest = written.groupBy("purchase_date", "product_category").agg(
+        F.max_by(F.struct("purchase_rows", "revenue"), "batch_id").alias("t")
     )
-    return newest.select(
-        "purchase_date",
-        "product_category",
-        F.col("t.purchase_rows").alias("purchase_rows"),
-        (F.col("t.revenue_cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("revenue"),
+    seen = F.broadcast(written.agg(F.max("newest").alias("seen")))  # one row
+    return newest.join(seen).select(
+        "purchase_date", "product_category", "t.purchase_rows", "t.revenue", (F.col("seen") >= _bound(lateness)).alias("final")
     )

@@ -129,3 +129,28 @@ def test_recommendations_shape(spark, data_dir):
         assert r.product_id in products
     assert per_user and all(len(v) <= 5 for v in per_user.values())
     assert all(sorted(x.rank for x in v) == list(range(1, len(v) + 1)) for v in per_user.values())
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+
+    def sample():
+        return sorted(map(str, reports.stratified_sample_by_category(spark, folder, fraction=0.1, seed=3).collect()))
+
+    whole = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        assert sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_all_forecasts_begin_after_the_last_day_of_all(spark, data_dir):
+    from salesmart.plans import learning
+
+    rows = learning.forecast_daily_category_revenue(spark, f"{data_dir}/sf0.01").collect()
+    per_category = {}
+    for row in rows:
+        per_category.setdefault(row.product_category, set()).add(row.forecast_date)
+    assert len({frozenset(days) for days in per_category.values()}) == 1

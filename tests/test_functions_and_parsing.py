@@ -9,7 +9,7 @@ import pytest
 
 from salesmart.functions import day_key, is_well_formed_day, label_normal_form, utc_timestamp_text
 from salesmart.schemas import PURCHASE_CSV_LINES
-from salesmart.sources.csv_lines import parse_purchase_lines
+from salesmart.sources.csv_lines import parse_purchase_lines, split_parsed_lines
 
 DAYS = [
     ("2023-05-01", True),
@@ -80,7 +80,7 @@ LINES = [
 
 def test_parse_purchase_lines(spark):
     lines = spark.createDataFrame(LINES, PURCHASE_CSV_LINES)
-    accepted, quarantined = parse_purchase_lines(lines)
+    accepted, quarantined = split_parsed_lines(parse_purchase_lines(lines))
     got = {(r.file_name[-6:], r.line_no): tuple(r)[2:] for r in accepted.collect()}
     assert got == {
         ("f1.csv", 2): (1, "2023-01-02", 7, 100, Decimal("75.00"), 2, Decimal("150.00")),
@@ -99,12 +99,29 @@ def test_parse_purchase_lines(spark):
     assert ("f1.csv", 3) not in reasons and ("f1.csv", 4) not in reasons
 
 
+def test_every_line_of_a_file_with_a_bad_header_is_quarantined(spark):
+    # Made-up file: the header is repeated, one line is blank and one ends in two carriage returns.
+    texts = ["id,day", "id,day", "", "1,2023-01-02\r\r"]
+    lines = spark.createDataFrame([("bad.csv", i + 1, t) for i, t in enumerate(texts)], PURCHASE_CSV_LINES)
+    accepted, quarantined = split_parsed_lines(parse_purchase_lines(lines))
+    assert accepted.count() == 0
+    assert sorted((r.line_no, r.line) for r in quarantined.collect()) == [(i + 1, t) for i, t in enumerate(texts)]
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    from salesmart.operators.quality import csv_header_report
+
+    lines = spark.createDataFrame([("f.csv", 1, HEADER + "\r\r"), ("g.csv", 1, HEADER + "\r")], PURCHASE_CSV_LINES)
+    found = {r[0]: str(r) for r in csv_header_report(lines).collect()}
+    assert "\\r" in found["f.csv"] and "\\r" not in found["g.csv"]
+
+
 @pytest.mark.parametrize("value,ok", [("75", True), ("150.0", True), ("19.99", True), ("1.999", False), ("1e3", False)])
 def test_money_values(spark, value, ok):
     lines = spark.createDataFrame(
         [("f.csv", 1, HEADER), ("f.csv", 2, f"1,2023-01-02,7,100,{value},1,1.00")], PURCHASE_CSV_LINES
     )
-    accepted, _ = parse_purchase_lines(lines)
+    accepted, _ = split_parsed_lines(parse_purchase_lines(lines))
     assert (accepted.count() == 1) == ok
 
 

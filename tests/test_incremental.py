@@ -130,3 +130,39 @@ def test_partition_health_counts_rows_and_files(spark, data_dir):
     counts = {r[0]: r[1] for r in legacy.groupBy("purchase_date").count().collect()}
     assert {d: h.row_count for d, h in health.items()} == counts
     assert all(h.files >= 1 and h.needs_compaction == (h.files > 1) for h in health.values())
+
+
+def test_rerun_of_an_older_window_keeps_newer_rows(spark):
+    purchases, products, legacy = frames(spark)
+    wh = Warehouse.fresh(spark, "older_window")
+    pipeline.import_history(wh, legacy)
+    pipeline.load_recorded_window(wh, purchases, products, at(1, 0), at(5, 0))
+    pipeline.load_recorded_window(wh, purchases, products, at(5, 0), at(10, 0))
+    done = rows(wh)
+    pipeline.load_recorded_window(wh, purchases, products, at(1, 0), at(5, 0))
+    assert rows(wh) == done
+
+
+def test_loads_continue_from_the_stored_mark(spark):
+    purchases, products, legacy = frames(spark)
+    results = []
+    for days in (1, 4):
+        wh = Warehouse.fresh(spark, "continued")
+        pipeline.import_history(wh, legacy)
+        pipeline.store_mark(wh, "purchases", at(2, 0))
+        ends = pipeline.continue_loads(wh, purchases, products, dt.timedelta(days=days))
+        assert ends[-1] > at(9) and not pipeline.continue_loads(wh, purchases, products, dt.timedelta(days=1))
+        results.append(rows(wh))
+    assert results[0] == results[1]
+
+
+def test_failed_reload_logs_no_day(spark):
+    purchases, products, legacy = frames(spark)
+    wh = Warehouse.fresh(spark, "reload_fails")
+    pipeline.import_history(wh, legacy)
+    wh.replace_days = lambda *_, **__: (_ for _ in ()).throw(RuntimeError("stopped"))
+    try:
+        pipeline.reload_mismatched_days(wh, purchases, products, "2024-01-01", "2024-01-03")
+    except RuntimeError:
+        pass
+    assert not wh.exists("reloaded_days")

@@ -27,6 +27,8 @@ JOBS = [
     ("export_mart_files", j.export_mart_files, j.EXPORT_MART_FILES_SQL),
     ("quarantine", j.quarantine_invalid_purchases, j.QUARANTINE_INVALID_PURCHASES_SQL),
     ("read_purchases_csv", j.read_purchases_csv, j.READ_PURCHASES_CSV_SQL),
+    ("backfill_resume_check", j.backfill_resume_check, j.BACKFILL_RESUME_CHECK_SQL),
+    ("continue_incremental_loads", j.continue_incremental_loads, j.CONTINUE_INCREMENTAL_LOADS_SQL),
     ("daily_run_mart_change", j.daily_run_mart_change, j.DAILY_RUN_MART_CHANGE_SQL),
 ]
 

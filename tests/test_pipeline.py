@@ -182,34 +182,59 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, tables):
     assert all(after_files[d] == 1 for d in after_files)
 
 
-def test_mart_from_day_totals_equals_full_history_sum(spark, tables):
+def test_mart_follows_every_change_of_the_history(spark, tables):
     purchases, products = tables
-    wh = Warehouse.fresh(spark, "totals")
+    wh = Warehouse.fresh(spark, "mart_source")
     pipeline.backfill(wh, purchases, products, "2024-03-01", "2024-03-03")
-    pipeline.append_history(wh, wh.read(pipeline.HISTORY).where(F.col("purchase_date") == "2024-03-02"))
-    pipeline.delete_history_days(wh, ["2024-03-01"])
-    pipeline.rebuild_mart(wh)
-    full = (
-        wh.read(pipeline.HISTORY)
-        .groupBy("product_category")
-        .agg(F.sum("total_revenue").alias("t"))
-        .collect()
-    )
-    assert mart(wh) == {r[0]: (None if r[1] is None else float(r[1])) for r in full}
-    # 2024-03-02 twice: Kitchen 54 + 54, Gifts NULL, NULL 3 + 2 twice.
-    assert mart(wh) == {"Kitchen": 108.0, "Gifts": None, None: 10.0}
+    before = mart(wh)
+    # A row written by a user's own statement, and one without a day.
+    for day in ("'2024-03-02'", "NULL"):
+        insert = f"INSERT INTO products_sales (purchase_id, purchase_date, total_revenue, product_category) VALUES (900, {day}, 40.00, 'Kitchen')"
+        wh.run_sql([insert])
+    pipeline.run_day(wh, purchases, products, "2024-03-01")
+    assert mart(wh)["Kitchen"] == before["Kitchen"] + 80.0
 
 
-def test_failed_change_drops_totals_and_next_mart_is_right(spark, tables):
+def test_mart_survives_a_stop_during_the_swap(spark, tables):
     purchases, products = tables
-    wh = Warehouse.fresh(spark, "totals_failure")
+    wh = Warehouse.fresh(spark, "mart_swap")
     pipeline.run_day(wh, purchases, products, "2024-03-01")
-    assert wh.exists(pipeline.DAY_TOTALS)
-    failing = purchases.withColumn(
-        "total_revenue",
-        F.when(F.col("purchase_id") == 104, F.raise_error(F.lit("source failed"))).otherwise(F.col("total_revenue")),
-    )
-    with pytest.raises(Exception):
-        pipeline.run_day(wh, failing, products, "2024-03-02")
-    pipeline.run_day(wh, purchases, products, "2024-03-02")
-    assert mart(wh) == {"Kitchen": 94.0, "Home": 31.0, "Gifts": None, None: 10.0}
+    before = mart(wh)
+    wh._rename(pipeline.MART, f"{pipeline.MART}__old")  # as if the run had ended here
+    failing = wh.read(pipeline.HISTORY).select(F.raise_error(F.lit("failed")).cast("string").alias("x"))
+    with pytest.raises(Exception, match="failed"):
+        wh.rebuild(failing, pipeline.MART)
+    assert mart(wh) == before
+
+
+def test_backfill_loads_again_what_changed_since(spark, tables):
+    purchases, products = tables
+    wh = Warehouse.fresh(spark, "refill")
+    span = ("2024-03-01", "2024-03-03")
+    pipeline.backfill(wh, purchases, products, *span)
+    n = history_count(wh)
+    wh.delete_days(pipeline.HISTORY, ["2024-03-02"])
+    late = purchases.where("purchase_date = '2024-03-01'").limit(1)
+    pipeline.backfill(wh, purchases.unionByName(late), products, *span)
+    assert history_count(wh) == n + 1
+
+
+def test_stopped_backfill_resumes_with_its_id_and_a_finished_one_starts_over(spark, tables):
+    purchases, products = tables
+    wh = Warehouse.fresh(spark, "stopped")
+    seen: list[list[str]] = []
+
+    def stop(chunk):
+        seen.append(chunk)
+        if len(seen) == 1:
+            raise RuntimeError("stopped")
+
+    def run():
+        pipeline.backfill(wh, purchases, products, "2024-03-01", "2024-03-03", run_id="r", days_per_job=1, after_chunk=stop)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    run()
+    assert seen == [["2024-03-01"], ["2024-03-02"], ["2024-03-03"]]
+    run()
+    assert len(seen) == 6

@@ -48,6 +48,8 @@ REPORTS = [
     ("new_vs_returning", r.new_vs_returning_buyers, r.NEW_VS_RETURNING_BUYERS_SQL, ()),
     ("pairs", r.co_purchased_product_pairs, r.CO_PURCHASED_PRODUCT_PAIRS_SQL, ()),
     ("late_rows", r.late_rows_beyond_bound, r.LATE_ROWS_BEYOND_BOUND_SQL, ()),
+    ("cohorts", r.buyer_cohort_retention, r.BUYER_COHORT_RETENTION_SQL, ("retention",)),
+    ("late_corrections", r.late_correction_audit, r.LATE_CORRECTION_AUDIT_SQL, ()),
     ("top_products_by_rows", r.approx_top_products, r.APPROX_TOP_PRODUCTS_SQL, ()),
 ]
 
@@ -60,6 +62,21 @@ def test_report_matches_sql(spark, data_dir, scale, name, fn, sql, floats):
     assert not problems, problems
 
 
+def test_product_versions_do_not_follow_the_session_time_zone(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = r.enrich_as_of_product_version(spark, folder).drop("recorded_at").where(
+            "purchase_date in ('2023-03-12', '2023-11-05', '2024-03-10', '2024-11-03')"
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = r.enrich_as_of_product_version(spark, folder).drop("recorded_at").where(
+        "purchase_date in ('2023-03-12', '2023-11-05', '2024-03-10', '2024-11-03')"
+    )
+    assert sorted(map(str, rows)) == sorted(map(str, want.collect()))
+
+
 def test_pairs_with_split_baskets_match_sql(spark, data_dir):
     from salesmart.operators.analytics import co_purchased_pairs
     from salesmart.operators.transforms import with_valid_days
