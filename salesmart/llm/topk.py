@@ -102,7 +102,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     rows = vectors.where(usable).select("vec_id", "v", home.alias("shard"), every_block.alias("block")).selectExpr(*columns)
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block")
-    asked = queries.where(usable).select("vec_id", "v", home.alias("home"), block)
+    asked = queries.where(usable).select(F.col("vec_id").alias("vec_id"), F.col("v").alias("v"), home.alias("home"), block)
     groups = ["width", "shard", "block"]
 
     def search(at: DataFrame) -> DataFrame:
@@ -111,9 +111,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     first = asked.withColumnRenamed("home", "shard").selectExpr(*columns, "double('-infinity') as least")
     found = stored(search(first), "home_matches")
     if shards > 1:
-        kth = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
+        kth = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
         rest = (
-            asked.join(kth, asked["vec_id"] == kth["query_id"], "left")
+            asked.join(kth, "vec_id", "left")
             .withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
             .where("shard != home")
