@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import stored
 
-BITS = 12  # of each part of a code that vectors must share to be compared
+BITS = 16  # of each part of a code that vectors must share to be compared; about log2 of a label's vectors
 MISSED = 1e-5
 CERTAINTY = 6.0  # standard deviations between an estimate and its bounds
 BUCKET_ROWS = 2_000  # larger buckets are compared in blocks
-CODES = "label int, vec_id long, copies long, v array<double>, code binary, factor double, keys array<int>"
+CODES = "label int, vec_id long, copies long, v {}, code binary, factor double, keys array<int>"
 
 
 def tables_for(cosine: float, bits: int = BITS) -> int:
@@ -50,6 +50,12 @@ def rotations(width: int, signs: int) -> np.ndarray:
     return np.concatenate([rotation(width, i) for i in range(-(-signs // width))])[: max(signs, width)]
 
 
+def scaled(v: np.ndarray) -> np.ndarray:
+    """Vectors as doubles with a largest component of 1, so that no square overflows."""
+    v = v.astype(float)
+    return v / np.abs(v).max(axis=1)[:, None]
+
+
 def encode(vectors: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes, correction factors, and the tables' keys of some unit vectors."""
     width = vectors.shape[1]
@@ -74,7 +80,7 @@ def linked(v: np.ndarray, code: np.ndarray, factor: np.ndarray, cosine: float) -
 
 def _compare(bucket: pd.DataFrame, cosine: float) -> pd.DataFrame | None:
     """Links of each vector within a bucket, and the smallest id they lead to there."""
-    v, keys = np.stack(bucket["v"]), np.stack(bucket["keys"])
+    v, keys = scaled(np.stack(bucket["v"])), np.stack(bucket["keys"])
     code = np.stack([np.frombuffer(c, np.uint8) for c in bucket["code"]])
     a, b = linked(v, code, bucket["factor"].to_numpy(), cosine)
     part = bucket["own"].to_numpy()
@@ -138,12 +144,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, vec_id: str
     def to_codes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for _, same in part.groupby(part["v"].map(len)):
-                v = np.stack(same["v"]).astype(float)
-                v = v / np.abs(v).max(axis=1)[:, None]
+                v = scaled(np.stack(same["v"]))
                 code, factor, keys = encode(v / np.linalg.norm(v, axis=1)[:, None], BITS, tables)
-                yield same.assign(v=list(v), code=[c.tobytes() for c in code], factor=factor, keys=list(keys.astype(np.int32)))
+                yield same.assign(code=[c.tobytes() for c in code], factor=factor, keys=list(keys.astype(np.int32)))
 
-    codes = stored(groups.selectExpr("label", "first as vec_id", "copies", "v").mapInPandas(to_codes, CODES), "vector_codes")
+    codes = stored(groups.selectExpr("label", "first as vec_id", "copies", "v").mapInPandas(to_codes, CODES.format(groups.schema["v"].dataType.simpleString())), "vector_codes")
     entries = codes.select("*", F.size("v").alias("width"), F.posexplode("keys").alias("table", "key"))
     bucket = ["label", "width", "table", "key"]
     large = entries.groupBy(*bucket).count().where(F.col("count") > BUCKET_ROWS)
