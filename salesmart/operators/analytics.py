@@ -30,16 +30,15 @@ def daily_category_totals(sales: DataFrame) -> DataFrame:
 def monthly_rollup(sales: DataFrame) -> DataFrame:
     """Revenue per (month, category), per month, and overall, with a ``grain`` label.
 
-    ``rollup`` computes the three grains in one aggregation; ``grouping_id``
-    tells a subtotal apart from a NULL category.
+    Rows are summed per month and category first, so that ``rollup`` copies
+    those sums for its three grains and not the sales; ``grouping_id`` tells a
+    subtotal apart from a NULL category.
     """
-    monthly = sales.select(
-        F.substring("purchase_date", 1, 7).alias("purchase_month"),
-        "product_category",
-        "total_revenue",
+    monthly = sales.groupBy(F.substring("purchase_date", 1, 7).alias("purchase_month"), "product_category").agg(
+        F.sum("total_revenue").alias("revenue")
     )
     rolled = monthly.rollup("purchase_month", "product_category").agg(
-        F.sum("total_revenue").alias("revenue"), F.grouping_id().alias("gid")
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.grouping_id().alias("gid")
     )
     grain = (
         F.when(F.col("gid") == 0, "month_category")
@@ -115,26 +114,17 @@ def running_revenue(sales: DataFrame) -> DataFrame:
 
 def day_over_day(sales: DataFrame) -> DataFrame:
     """Each category's revenue change from the previous calendar day (0 if it had none)."""
-    daily = _day_category_revenue(sales).withColumn(
-        "__prev_day", F.date_format(F.date_sub(F.to_date("purchase_date"), 1), "yyyy-MM-dd")
-    )
-    prev = daily.select(
-        F.col("product_category").alias("p_category"),
-        F.col("purchase_date").alias("p_day"),
-        F.col("revenue").alias("p_revenue"),
+    by_day = Window.partitionBy("product_category").orderBy("purchase_date")
+    earlier = F.lag(F.struct("purchase_date", "revenue")).over(by_day)
+    yesterday = F.date_format(F.date_sub(F.to_date("purchase_date"), 1), "yyyy-MM-dd")
+    prev_revenue = F.when(F.col("earlier.purchase_date") == yesterday, F.col("earlier.revenue")).otherwise(
+        F.lit(0).cast(MONEY_SUM)
     )
-    joined = daily.join(
-        prev,
-        daily["product_category"].eqNullSafe(prev["p_category"]) & (daily["__prev_day"] == prev["p_day"]),
-        "left",
-    )
-    prev_revenue = F.coalesce(F.col("p_revenue"), F.lit(0).cast("decimal(28,2)"))
-    return joined.select(
-        "product_category",
-        "purchase_date",
-        "revenue",
-        prev_revenue.alias("prev_revenue"),
-        (F.col("revenue") - prev_revenue).cast(T.DecimalType(29, 2)).alias("revenue_change"),
+    return (
+        _day_category_revenue(sales)
+        .withColumn("earlier", earlier)
+        .select("product_category", "purchase_date", "revenue", prev_revenue.alias("prev_revenue"))
+        .withColumn("revenue_change", (F.col("revenue") - F.col("prev_revenue")).cast(T.DecimalType(29, 2)))
     )
 
 
@@ -173,33 +163,22 @@ def user_spend(purchases: DataFrame) -> DataFrame:
 def new_and_returning(purchases: DataFrame) -> DataFrame:
     """Per day: buyers on their first day, buyers who came back, and guest rows.
 
-    Purchases are first reduced to distinct (buyer, day) pairs, so the join
-    with each buyer's first day moves at most one row per buyer and day.
+    Purchases are read once and reduced to a row count per buyer and day.  The
+    NULL buyer's counts are the guest rows.  Days are well-formed, so their text
+    sorts as the dates do.
     """
-    buyer_days = (
-        purchases.where(F.col("user_id").isNotNull())
-        .select("user_id", F.to_date("purchase_date").alias("day"), "purchase_date")
-        .distinct()
-    )
-    first = buyer_days.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    per_day = (
-        buyer_days.join(first, "user_id")
+    visits = purchases.groupBy("user_id", "purchase_date").agg(F.count(F.lit(1)).alias("rows"))
+    first_day = F.min("purchase_date").over(Window.partitionBy("user_id"))
+    buyer, new = F.col("user_id").isNotNull(), F.col("purchase_date") == F.col("first_day")
+    return (
+        visits.withColumn("first_day", first_day)
         .groupBy("purchase_date")
         .agg(
-            F.count_if(F.col("day") == F.col("first_day")).alias("new_buyers"),
-            F.count_if(F.col("day") > F.col("first_day")).alias("returning_buyers"),
+            F.count_if(buyer & new).alias("new_buyers"),
+            F.count_if(buyer & ~new).alias("returning_buyers"),
+            F.sum(F.when(buyer, 0).otherwise(F.col("rows"))).alias("guest_rows"),
         )
     )
-    guests = (
-        purchases.groupBy("purchase_date")
-        .agg(F.count_if(F.col("user_id").isNull()).alias("guest_rows"))
-    )
-    return guests.join(per_day, "purchase_date", "left").select(
-        "purchase_date",
-        F.coalesce("new_buyers", F.lit(0)).cast("bigint").alias("new_buyers"),
-        F.coalesce("returning_buyers", F.lit(0)).cast("bigint").alias("returning_buyers"),
-        F.col("guest_rows").cast("bigint").alias("guest_rows"),
-    )
 
 
 def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2, heavy_basket: int = 2000) -> DataFrame:

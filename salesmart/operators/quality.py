@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,15 +102,17 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def latest_versions(purchases: DataFrame, key: str = "purchase_id", order: str = "recorded_at") -> DataFrame:
     """The row with the greatest ``order`` for each ``key``, columns unchanged.
 
-    ``max_by`` over a struct keeps this a hash aggregate with partial
-    aggregation, so a purchase id with many versions is reduced on each task
-    before the shuffle instead of being sorted in one window partition.
+    Nearly every key has one row, so reducing rows before the shuffle would not
+    pay: they are dealt and sorted by key once, and both the newest time and the
+    removal of its copies use that order.
     """
-    others = [c for c in purchases.columns if c != key]
-    picked = purchases.groupBy(key).agg(
-        F.max_by(F.struct(*others), F.col(order)).alias("__row")
+    newest = F.max(order).over(Window.partitionBy(key))
+    return (
+        purchases.withColumn("__newest", newest)
+        .where(F.col(order).eqNullSafe(F.col("__newest")))
+        .drop("__newest")
+        .dropDuplicates([key])
     )
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*purchases.columns)
 
 
 def duplicate_listings(products: DataFrame) -> DataFrame:
@@ -220,30 +222,21 @@ def _as_profile_text(col: Column, dtype: T.DataType) -> Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count, exact distinct count, minimum and maximum as text.
 
-    All columns are profiled in one aggregation; Spark expands the input once
-    per distinct count and pre-aggregates each on the task that reads it.
+    Each column is read by itself and reduced to its distinct values with their
+    row counts, on the tasks that read it first; the profile then follows from those.
     """
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-            F.min(c).alias(f"{f.name}__min"),
-            F.max(c).alias(f"{f.name}__max"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"{f.name}__nulls").cast("bigint").alias("null_count"),
-            F.col(f"{f.name}__distinct").cast("bigint").alias("distinct_count"),
-            _as_profile_text(F.col(f"{f.name}__min"), f.dataType).alias("min_value"),
-            _as_profile_text(F.col(f"{f.name}__max"), f.dataType).alias("max_value"),
-        )
-        for f in df.schema.fields
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+    def profile(f: T.StructField) -> DataFrame:
+        value = F.col("value")
+        values = df.select(F.col(f.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        return values.agg(
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            _as_profile_text(F.min(value), f.dataType).alias("min_value"),
+            _as_profile_text(F.max(value), f.dataType).alias("max_value"),
+        ).select(F.lit(f.name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionAll, [profile(f) for f in df.schema.fields])
 
 
 EXPECTED_CSV_HEADER = RECORDED_PURCHASE_COLUMNS[:-1]

@@ -34,7 +34,8 @@ def _start(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse,
     return Warehouse.fresh(spark, label), Sources(spark, source_dir)
 
 
-def _with_legacy_history(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse, Sources]:
+def with_legacy_history(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse, Sources]:
+    """A new warehouse whose history holds the legacy rows, and the source tables."""
     wh, src = _start(spark, source_dir, label)
     pipeline.import_history(wh, src.legacy_products_sales(), stored=True)
     return wh, src
@@ -156,7 +157,7 @@ FROM ({ENRICHED_DAY_SQL.format(day="2024-03-15")}) GROUP BY 1, 2"""
 
 def append_history_batch(spark: SparkSession, source_dir: str, day: str = "2024-01-05") -> DataFrame:
     """Append one day's enriched rows to the legacy history, keeping every row."""
-    wh, src = _with_legacy_history(spark, source_dir, "append")
+    wh, src = with_legacy_history(spark, source_dir, "append")
     batch = _enriched_day(src, day)
     # Columns are matched by name: a batch in another column order lands right.
     pipeline.append_history(wh, batch.select(*reversed(batch.columns)))
@@ -169,7 +170,7 @@ UNION ALL {ENRICHED_DAY_SQL.format(day="2024-01-05")}"""
 
 def delete_history_day(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
     """Remove one day from the legacy history."""
-    wh, _ = _with_legacy_history(spark, source_dir, "delete")
+    wh, _ = with_legacy_history(spark, source_dir, "delete")
     wh.delete_days(pipeline.HISTORY, [day])
     return wh.read(pipeline.HISTORY)
 
@@ -179,7 +180,7 @@ DELETE_HISTORY_DAY_SQL = "SELECT * FROM legacy_products_sales WHERE purchase_dat
 
 def replace_history_day(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
     """Replace one day of the legacy history with a fresh enriched batch, twice; one copy remains."""
-    wh, src = _with_legacy_history(spark, source_dir, "replace")
+    wh, src = with_legacy_history(spark, source_dir, "replace")
     for _ in range(2):
         wh.replace_days(_enriched_day(src, day), pipeline.HISTORY, [day])
     return wh.read(pipeline.HISTORY)
@@ -191,7 +192,7 @@ UNION ALL {ENRICHED_DAY_SQL.format(day="2023-06-15")}"""
 
 def rebuild_category_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the revenue-by-category mart from the legacy history, then rebuild it."""
-    wh, _ = _with_legacy_history(spark, source_dir, "mart")
+    wh, _ = with_legacy_history(spark, source_dir, "mart")
     pipeline.rebuild_mart(wh)
     pipeline.rebuild_mart(wh)
     return wh.read(pipeline.MART)
@@ -203,7 +204,7 @@ FROM legacy_products_sales GROUP BY 1"""
 
 def daily_run_mart_change(spark: SparkSession, source_dir: str, day: str = "2023-06-15") -> DataFrame:
     """How one daily run changes the category mart of the legacy history, per category."""
-    wh, src = _with_legacy_history(spark, source_dir, "mart_change")
+    wh, src = with_legacy_history(spark, source_dir, "mart_change")
     pipeline.rebuild_mart(wh)
     wh.rebuild(wh.read(pipeline.MART), "agg_sales_category_before")
     pipeline.run_day(wh, src.purchases(), src.products(), day)
@@ -253,7 +254,7 @@ WHERE purchase_date BETWEEN '2024-03-01' AND '2024-03-31' AND {VALID_DAY_SQL}"""
 
 def upsert_purchases_into_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge purchases recorded in January 2024 into the legacy history by purchase id."""
-    wh, src = _with_legacy_history(spark, source_dir, "upsert")
+    wh, src = with_legacy_history(spark, source_dir, "upsert")
     start, end = _dt.datetime(2024, 1, 1, tzinfo=UTC), _dt.datetime(2024, 2, 1, tzinfo=UTC)
     pipeline.upsert_increment(wh, src.purchases(), src.products(), start, end)
     return wh.read(pipeline.HISTORY)
@@ -273,7 +274,7 @@ FROM kept k LEFT JOIN products d ON k.product_id = d.product_id"""
 
 def reload_mismatched_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload every 2023 day of the legacy history that differs from a fresh load."""
-    wh, src = _with_legacy_history(spark, source_dir, "reload")
+    wh, src = with_legacy_history(spark, source_dir, "reload")
     pipeline.reload_mismatched_days(wh, src.purchases(), src.products(), "2023-01-01", "2023-12-31")
     return wh.read(pipeline.HISTORY)
 
@@ -284,7 +285,7 @@ UNION ALL SELECT * FROM ({ENRICHED_SQL}) WHERE purchase_date BETWEEN '2023-01-01
 
 def load_by_recorded_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload the days touched by purchases recorded in the first week of 2024."""
-    wh, src = _with_legacy_history(spark, source_dir, "window")
+    wh, src = with_legacy_history(spark, source_dir, "window")
     start, end = _dt.datetime(2024, 1, 1, tzinfo=UTC), _dt.datetime(2024, 1, 8, tzinfo=UTC)
     pipeline.load_recorded_window(wh, src.purchases(), src.products(), start, end)
     return wh.read(pipeline.HISTORY)
@@ -305,7 +306,7 @@ WHERE p.purchase_date IN (SELECT purchase_date FROM touched) AND p.recorded_at <
 
 def continue_incremental_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the legacy history up to date from the start of 2024 on, a quarter at a time."""
-    wh, src = _with_legacy_history(spark, source_dir, "continued")
+    wh, src = with_legacy_history(spark, source_dir, "continued")
     pipeline.store_mark(wh, "purchases", _dt.datetime(2024, 1, 1, tzinfo=UTC))
     pipeline.continue_loads(wh, src.purchases(), src.products(), _dt.timedelta(days=91))
     return wh.read(pipeline.HISTORY)
@@ -326,8 +327,8 @@ def backfill_resume_check(
     spark: SparkSession, source_dir: str, first: str = "2023-01-01", last: str = "2023-12-31", chunks_before_stop: int = 2
 ) -> DataFrame:
     """Per day, how a backfill that was stopped and resumed differs from one that ran through."""
-    resumed, src = _with_legacy_history(spark, source_dir, "resumed")
-    through, _ = _with_legacy_history(spark, source_dir, "through")
+    resumed, src = with_legacy_history(spark, source_dir, "resumed")
+    through, _ = with_legacy_history(spark, source_dir, "through")
     pipeline.backfill(through, src.purchases(), src.products(), first, last)
     loaded: list[list[str]] = []
 
@@ -356,7 +357,7 @@ LEFT JOIN ({ENRICHED_SQL}) e ON e.purchase_date = strftime(d, '%Y-%m-%d') GROUP
 
 def compact_history_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compact every day of the legacy history into fewer files."""
-    wh, _ = _with_legacy_history(spark, source_dir, "compact")
+    wh, _ = with_legacy_history(spark, source_dir, "compact")
     pipeline.compact_days(wh)
     return wh.read(pipeline.HISTORY)
 
@@ -366,13 +367,13 @@ COMPACT_HISTORY_DAYS_SQL = "SELECT * FROM legacy_products_sales"
 
 def history_partition_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and rows per day of the legacy history as loaded, flagging days to compact."""
-    wh, _ = _with_legacy_history(spark, source_dir, "health")
+    wh, _ = with_legacy_history(spark, source_dir, "health")
     return pipeline.partition_health(wh)
 
 
 def export_mart_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the legacy history's category mart as headed CSV twice, and read the folder back."""
-    wh, _ = _with_legacy_history(spark, source_dir, "export")
+    wh, _ = with_legacy_history(spark, source_dir, "export")
     pipeline.rebuild_mart(wh)
     pipeline.export_mart(wh)
     folder = pipeline.export_mart(wh)

@@ -142,6 +142,15 @@ class Warehouse:
     def _rename(self, table: str, to: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
 
+    def drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def stage(self, df: DataFrame, table: str) -> None:
+        """Store ``df`` as a new flat ``table``, which appears only when it is complete."""
+        building = fresh_name(table)
+        df.write.format("parquet").mode("errorifexists").saveAsTable(self.name(building))
+        self._rename(building, table)
+
     # -- row changes -----------------------------------------------------
 
     def _ordered(self, df: DataFrame, table: str) -> DataFrame:

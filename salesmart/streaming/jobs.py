@@ -17,6 +17,7 @@ runs then behave like an always-on stream without holding a cluster.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.days import MICROS_PER_DAY, day_key, day_start, is_well_formed_day
 from salesmart.operators.transforms import enrich, enrich_purchases
+from salesmart.plans.pipeline import HISTORY
+from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import MONEY_SUM, PRODUCTS_SALES, PURCHASE_COLUMNS, RECORDED_PURCHASES
 
 
@@ -67,16 +70,63 @@ def stream_into_history(
         .trigger(availableNow=True)
         .start()
     )
-    quarantine = (
-        stream.where(~is_well_formed_day("purchase_date"))
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+    quarantine = _quarantine(stream.where(~is_well_formed_day("purchase_date")), quarantine_path, checkpoint_dir)
+    _run(history)
+    _run(quarantine)
+
+
+def stream_into_warehouse(
+    stream: DataFrame, products: DataFrame, warehouse: Warehouse, quarantine_path: str, checkpoint_dir: str
+) -> None:
+    """Add arriving purchases, enriched with products, to the warehouse's one history.
+
+    Streamed days are then summed, replaced, deleted and compacted like loaded ones.
+    Rows without a well-formed day go to the quarantine folder.
+
+    Real repeats must stay and a replayed batch must not add its rows again, so a
+    batch is staged together with the present rows of its days and replaces those
+    days.  The staged table is dropped when the batch is committed; a batch
+    replayed after a failure finds it and swaps the same rows in once more.  Restart a
+    failed stream before other jobs change the days it was writing.  Each batch
+    rewrites the days it touches, so few large batches cost less than many small ones.
+    """
+    committed: list[str] = []
+    stream_name = f"stg_stream_{hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        while committed:  # a batch begins when the one before it is committed
+            warehouse.drop(committed.pop())
+        staged = f"{stream_name}_{batch_id}"
+        if not warehouse.exists(staged):
+            days = [r[0] for r in batch.select("purchase_date").distinct().collect()]
+            present = warehouse.read(HISTORY).where(F.col("purchase_date").isin(days))
+            warehouse.stage(present.unionByName(enrich_purchases(batch, products)), staged)
+            committed.append(staged)
+        warehouse.replace_days(warehouse.read(staged), HISTORY, None, already_staged=True)
+
+    valid = is_well_formed_day("purchase_date")
+    history = (
+        stream.where(valid)
+        .select(*PURCHASE_COLUMNS)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{checkpoint_dir}/history")
         .trigger(availableNow=True)
         .start()
     )
     _run(history)
-    _run(quarantine)
+    while committed:
+        warehouse.drop(committed.pop())
+    _run(_quarantine(stream.where(~valid), quarantine_path, checkpoint_dir))
+
+
+def _quarantine(rows: DataFrame, path: str, checkpoint_dir: str) -> StreamingQuery:
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def read_stream_history(spark: SparkSession, history_path: str) -> DataFrame:
