@@ -30,6 +30,26 @@ def is_well_formed_day(col: Column | str) -> Column:
     )
 
 
+# Spellings of a day that leave no doubt, and where year, month and day stand in them.
+_DAY_FORMS = [
+    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3)),
+    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", (1, 2, 3)),
+    (r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", (3, 2, 1)),
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", (1, 2, 3)),
+]
+
+
+def repaired_day(col: Column | str) -> Column:
+    """The day that a text means, as ``yyyy-MM-dd``; NULL if it is none of the known spellings of a real date."""
+    c = F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    spelled = [
+        F.when(c.rlike(form), F.concat_ws("-", *[F.lpad(F.regexp_extract(c, form, i), 2 if i != year else 4, "0") for i in (year, month, day)]))
+        for form, (year, month, day) in _DAY_FORMS
+    ]
+    found = F.coalesce(*spelled)
+    return F.when(is_well_formed_day(found), found)
+
+
 def check_day(day: str) -> str:
     """Validate a run day given by a caller; raise ``ValueError`` unless it is a real date."""
     if not isinstance(day, str) or not _DAY_RE.fullmatch(day):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.days import day_start, is_well_formed_day, whole_days_between
+from salesmart.functions.days import day_start, is_well_formed_day, repaired_day, whole_days_between
 from salesmart.schemas import MONEY_SUM
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -27,6 +27,23 @@ def daily_category_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def corrected_totals(versions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Purchases, units and revenue per repaired day and current category label.
+
+    ``versions`` holds each purchase once, ``labels`` each product once.  Purchases are summed
+    per day and product before the labels are joined, so a much-bought product is one row a day.
+    """
+    sums = [F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue")]
+    per_product = versions.groupBy(repaired_day("purchase_date").alias("sale_day"), "product_id").agg(
+        F.count(F.lit(1)).alias("purchase_count"), F.sum("quantity").alias("units"), F.sum("total_revenue").alias("revenue")
+    )
+    return (
+        per_product.join(labels, "product_id", "left")
+        .groupBy("sale_day", "category")
+        .agg(F.sum("purchase_count").alias("purchase_count"), *sums)
+    )
+
+
 def monthly_rollup(sales: DataFrame) -> DataFrame:
     """Revenue per (month, category), per month, and overall, with a ``grain`` label.
 

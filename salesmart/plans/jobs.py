@@ -465,3 +465,33 @@ FROM body WHERE {oks}"""
 
 
 READ_PURCHASES_CSV_SQL = _read_purchases_csv_sql()
+
+
+def load_partner_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the partner's CSV exports into the legacy history, twice; each exported purchase is there once."""
+    wh, src = with_legacy_history(spark, source_dir, "exports")
+    for _ in range(2):
+        pipeline.load_exports(wh, src.purchase_csv_lines(), src.products())
+    return wh.read(pipeline.HISTORY)
+
+
+LOAD_PARTNER_EXPORTS_SQL = f"""SELECT * FROM legacy_products_sales
+UNION ALL
+SELECT e.*, d.product_name, d.product_category FROM (
+  SELECT DISTINCT purchase_id, purchase_date, user_id, product_id, unit_price, quantity, total_revenue
+  FROM ({READ_PURCHASES_CSV_SQL}) WHERE purchase_id IS NOT NULL AND purchase_date IS NOT NULL
+) e LEFT JOIN products d ON e.product_id = d.product_id"""
+
+
+def anonymise_inactive_buyers(spark: SparkSession, source_dir: str, active_from: str = "2024-01-01") -> DataFrame:
+    """Remove the identity of buyers who stopped buying before ``active_from`` from the legacy history."""
+    wh, src = with_legacy_history(spark, source_dir, "anonymise")
+    pipeline.anonymise_buyers(wh, src.purchases(), active_from)
+    return wh.read(pipeline.HISTORY)
+
+
+ANONYMISE_INACTIVE_BUYERS_SQL = f"""SELECT purchase_id, purchase_date,
+  CASE WHEN user_id IN (
+    SELECT user_id FROM purchases WHERE user_id IS NOT NULL AND purchase_date >= '2024-01-01' AND {VALID_DAY_SQL}
+  ) THEN user_id END AS user_id, product_id, unit_price, quantity, total_revenue, product_name, product_category
+FROM legacy_products_sales"""

@@ -27,11 +27,15 @@ from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import CATEGORY_MART, MONEY_SUM, PURCHASE_COLUMNS, SALES_COLUMNS
 from salesmart.session import fresh_name
 from salesmart.sources.csv_files import write_csv
+from salesmart.sources.csv_lines import parse_purchase_lines
 
 HISTORY = "products_sales"
 MART = "agg_sales_category"
 LOAD_LOG = "load_log"
 WATERMARKS = "load_watermarks"
+EXPORT_LINES = "stg_export_lines"
+REJECTED_LINES = "rejected_export_lines"
+STG_ANONYMISED = "stg_anonymised_days"
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -316,6 +320,60 @@ def continue_loads(
         load_recorded_window(warehouse, purchases, products, start, ends[-1], source)
 
 
+def load_exports(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
+    """Add the purchases of CSV export lines to history, each once, and rebuild the mart.
+
+    A purchase needs an id and a day.  It counts as loaded when history holds a row with the
+    same seven values, so exports can be loaded again, also after a run that stopped partway.
+    Lines that do not parse are kept with their reason in ``rejected_export_lines``, blank ones aside.
+    """
+    ensure_history(warehouse)
+    unfilled = F.when(F.col("purchase_id").isNull(), "no_purchase_id").when(F.col("purchase_date").isNull(), "no_purchase_date")
+    warehouse.rebuild(parse_purchase_lines(lines).withColumn("reason", F.coalesce("reason", unfilled)), EXPORT_LINES)
+    parsed = warehouse.read(EXPORT_LINES)
+    rejected = parsed.where(F.col("reason").isNotNull() & F.col("line").rlike(r"\S"))
+    warehouse.rebuild(rejected.select("file_name", "line_no", "line", "reason"), REJECTED_LINES)
+    accepted = parsed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+    days = [r[0] for r in accepted.select("purchase_date").distinct().collect()]
+    loaded = warehouse.read(HISTORY, PURCHASE_COLUMNS).where(F.col("purchase_date").isin(days))
+    warehouse.overwrite(enrich_purchases(accepted.subtract(loaded), products), STG_JOIN)
+    append_history(warehouse, warehouse.read(STG_JOIN).hint("rebalance", "purchase_date"))
+    rebuild_mart(warehouse)
+
+
+def anonymise_buyers(warehouse: Warehouse, purchases: DataFrame, active_from: str) -> list[str]:
+    """Remove from history the ids of buyers without a purchase on or after ``active_from``.
+
+    Their rows stay, as those of guests.  Only days that hold such buyers are rewritten, from a
+    staged copy without the ids; the old files go with the swap.  If a run stops during the swap,
+    the next one first finishes it from that copy, so run it again before other jobs change history.
+    Returns the rewritten days.
+    """
+    if warehouse.exists(STG_ANONYMISED):
+        _swap_anonymised(warehouse)
+    recent = is_well_formed_day("purchase_date") & (F.col("purchase_date") >= F.lit(check_day(active_from)))
+    active = purchases.where(recent & F.col("user_id").isNotNull()).select("user_id").distinct()
+    history = warehouse.read(HISTORY)
+    named = F.col("user_id").isNotNull()
+    inactive = history.where(named).join(active, "user_id", "left_anti")
+    days = [r[0] for r in inactive.select("purchase_date").distinct().collect()]
+    if not days:
+        return []
+    touched = F.col("purchase_date").isin([d for d in days if d is not None])
+    rows = history.where(touched | F.col("purchase_date").isNull() if None in days else touched)
+    # Guests stay out of the join, where their missing ids would all meet in one task.
+    checked = rows.where(named).join(active.withColumn("active", F.lit(True)), "user_id", "left")
+    checked = checked.withColumn("user_id", F.when(F.col("active"), F.col("user_id"))).select(*SALES_COLUMNS)
+    warehouse.stage(checked.union(rows.where(~named)), STG_ANONYMISED)
+    return _swap_anonymised(warehouse)
+
+
+def _swap_anonymised(warehouse: Warehouse) -> list[str]:
+    days = warehouse.replace_days(warehouse.read(STG_ANONYMISED, SALES_COLUMNS), HISTORY, None, already_staged=True)
+    warehouse.drop(STG_ANONYMISED)
+    return days
+
+
 def compact_days(warehouse: Warehouse, table: str = HISTORY, rows_per_file: int = 5_000_000) -> list[str]:
     """Rewrite each day's files into fewer, larger ones without changing any row.
 

@@ -717,3 +717,32 @@ LATE_CORRECTION_AUDIT_SQL = f"""WITH n AS (
 SELECT purchase_id, purchase_date, corrected_at, loaded_revenue, corrected_revenue,
        coalesce(corrected_revenue, 0) - coalesce(loaded_revenue, 0) AS missed_revenue
 FROM r"""
+
+
+def corrected_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue per category from each purchase's newest version, with days and category labels repaired."""
+    src = Sources(spark, source_dir)
+    columns = ["purchase_id", "purchase_date", "product_id", "quantity", "total_revenue", "recorded_at"]
+    newest = quality.latest_versions(src.purchases().select(*columns))
+    return analytics.corrected_totals(newest, versions.current_labels(src.products(), src.product_updates()))
+
+
+_LABEL_SQL = r"nullif(lower(trim(regexp_replace(product_category, '\s+', ' ', 'g'))), '')"
+
+CORRECTED_DAILY_REVENUE_SQL = rf"""WITH n AS (
+  SELECT *, regexp_replace(purchase_date, '^\s+|\s+$', '', 'g') AS t FROM purchases
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY recorded_at DESC) = 1
+), d AS (
+  SELECT *, strftime(CASE
+      WHEN regexp_full_match(t, '\d{{4}}-\d{{1,2}}-\d{{1,2}}') THEN try_strptime(t, '%Y-%m-%d')
+      WHEN regexp_full_match(t, '\d{{4}}/\d\d/\d\d') THEN try_strptime(t, '%Y/%m/%d')
+      WHEN regexp_full_match(t, '\d\d-\d\d-\d{{4}}') THEN try_strptime(t, '%d-%m-%Y')
+      WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d') THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S')
+    END, '%Y-%m-%d') AS sale_day FROM n
+), u AS (
+  SELECT product_id, {_LABEL_SQL} AS label FROM product_updates WHERE change_type <> 'delete'
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC) = 1
+), l AS (SELECT product_id, min({_LABEL_SQL}) AS label FROM products GROUP BY 1)
+SELECT sale_day, CASE WHEN u.product_id IS NOT NULL THEN u.label ELSE l.label END AS category,
+       count(*) AS purchase_count, coalesce(sum(quantity), 0) AS units, coalesce(sum(total_revenue), 0) AS revenue
+FROM d LEFT JOIN u ON d.product_id = u.product_id LEFT JOIN l ON d.product_id = l.product_id GROUP BY 1, 2"""

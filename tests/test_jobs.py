@@ -29,6 +29,8 @@ JOBS = [
     ("read_purchases_csv", j.read_purchases_csv, j.READ_PURCHASES_CSV_SQL),
     ("backfill_resume_check", j.backfill_resume_check, j.BACKFILL_RESUME_CHECK_SQL),
     ("continue_incremental_loads", j.continue_incremental_loads, j.CONTINUE_INCREMENTAL_LOADS_SQL),
+    ("load_partner_exports", j.load_partner_exports, j.LOAD_PARTNER_EXPORTS_SQL),
+    ("anonymise_inactive_buyers", j.anonymise_inactive_buyers, j.ANONYMISE_INACTIVE_BUYERS_SQL),
     ("daily_run_mart_change", j.daily_run_mart_change, j.DAILY_RUN_MART_CHANGE_SQL),
 ]
 

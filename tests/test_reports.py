@@ -49,6 +49,7 @@ REPORTS = [
     ("pairs", r.co_purchased_product_pairs, r.CO_PURCHASED_PRODUCT_PAIRS_SQL, ()),
     ("late_rows", r.late_rows_beyond_bound, r.LATE_ROWS_BEYOND_BOUND_SQL, ()),
     ("cohorts", r.buyer_cohort_retention, r.BUYER_COHORT_RETENTION_SQL, ("retention",)),
+    ("corrected_daily", r.corrected_daily_revenue, r.CORRECTED_DAILY_REVENUE_SQL, ()),
     ("late_corrections", r.late_correction_audit, r.LATE_CORRECTION_AUDIT_SQL, ()),
     ("top_products_by_rows", r.approx_top_products, r.APPROX_TOP_PRODUCTS_SQL, ()),
 ]
