@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of the documents in training sequences of 1,024 tokens."""
+    """The documents' token ids in pieces, each with its place in training sequences of 1,024 tokens."""
     return queries.pack_documents(docs)
 
 

@@ -29,12 +29,13 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1,024 tokens, with a checksum of each piece's ids."""
-    return pack_documents(corpus_table(spark, folder, "documents"))
+    packed = pack_documents(corpus_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, capacity: int = 1024) -> DataFrame:
-    pieces = packing.token_pieces(documents, capacity, vocabulary_path(BYTE_VOCABULARY), end_id=2)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """The token ids of every piece of the documents, and the piece's place in the training sequences."""
+    return packing.pack(packing.token_pieces(documents, capacity, vocabulary_path(BYTE_VOCABULARY), end_id=2), capacity)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
