@@ -62,12 +62,16 @@ def _card(text: str, key: bytes) -> str | None:
     return _refill(text, body + check_digit(body))
 
 
+# A country code ends at the first separator, or where the numbering plan ends it.
+_COUNTRY = re.compile(r"\+(\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
+
 def _phone(text: str, key: bytes) -> str | None:
+    """Phone numbers; the country code stays."""
     digits = re.sub(r"\D", "", text)
     if not 8 <= len(digits) <= 15:
         return None
-    country = len(re.match(r"\+?(\d{1,3}(?=\D))?", text)[1] or "") if text[0] == "+" else 0
-    return _digits(text, country, key, "phone")
+    return _digits(text, len(_COUNTRY.match(text)[1]) if text[0] == "+" else 0, key, "phone")
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -94,17 +98,25 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _day(text: str, key: bytes) -> str | None:
-    """Dates from 1900 to 2099, as yyyy-mm-dd or with the day first."""
+    """Dates from 1900 to 2099, as yyyy-mm-dd, with the day first or, where that is no date, with the month first.
+
+    Days after the 12th stay after the 12th, so that the order of day and month stays as clear as it was.
+    """
     a, mark, b, _, c = re.split(r"([-/.])", text)
-    year_first = len(a) == 4
-    try:
-        day = dt.date(*map(int, (a, b, c) if year_first else (c, b, a))).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day < END_DAY:
-        return None
-    new = dt.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, END_DAY - FIRST_DAY, key, "day"))
-    return new.strftime(mark.join(("%Y", "%m", "%d") if year_first else ("%d", "%m", "%Y")))
+    orders = [((a, b, c), "%Y %m %d")] if len(a) == 4 else [((c, b, a), "%d %m %Y"), ((c, a, b), "%m %d %Y")]
+    for parts, order in orders:
+        try:
+            day = dt.date(*map(int, parts))
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day.toordinal() < END_DAY:
+            return None
+        new = day
+        while True:
+            new = dt.date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, END_DAY - FIRST_DAY, key, "day"))
+            if (new.day > 12) == (day.day > 12):
+                return new.strftime(order.replace(" ", mark))
+    return None
 
 
 def _characters(text: str, key: bytes, use: str) -> str:
@@ -133,6 +145,16 @@ def _hex(text: str, key: bytes) -> str:
     return f"{permute(int(text, 16), 16 ** len(text), key, 'secret'):0{len(text)}x}"
 
 
+_PHONE_FORMS = [
+    r"(?:\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?|\(\d{3}\) ?|\d{3}-(?=\d{3}-\d{4}\b)|\+\d{1,3}[ .-]\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    r"\+\d{8,15}(?!\w)",
+    r"\d{3}\.\d{3}\.\d{4}(?!\w|\.\d)",
+    r"0[1-9](?P<mark>[ .-])\d\d(?:(?P=mark)\d\d){3}(?!\w|[ .-]\d)",
+    r"\+\d{1,3}[ .-]?\(\d{1,4}\)(?:[ .-]?\d){4,8}(?!\w|[./-]\d)",
+    r"\+\d(?:[ .-]?\d){7,14}(?!\w|[./-]\d)",  # groups of any size
+]
+_PHONE = rf"(?<![\w+])(?:{'|'.join(_PHONE_FORMS)})"
+
 # Each kind: what a text must hold for it, its pattern, and the function that checks and replaces a match.
 KINDS = {
     "email": ("@", r"(?<![\w.+-])[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
@@ -141,7 +163,7 @@ KINDS = {
     "address": (".", r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)", _address),
     "day": ("", r"(?<![\w./-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![/-]?\w)", _day),
     "social": ("-", r"(?<![\w-])\d{3}-\d\d-\d{4}(?!-?\w)", _social),
-    "phone": ("", r"(?<![\w+])(?:\+\d{1,3}[ -]?\(\d{1,4}\)[ -]?|\(\d{3}\) ?|\d{3}-(?=\d{3}-\d{4}\b)|\+\d{1,3}[ -]\d{2,4}[ -])\d{3,4}(?:[ -]?\d{3,4})(?!\w)", _phone),
+    "phone": ("", _PHONE, _phone),
     "card": ("", r"(?<![\w-])(?<!\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![-.]?\d|\w)", _card),
 }
 _PATTERNS = [(kind, hint, re.compile(pattern), replace) for kind, (hint, pattern, replace) in KINDS.items()]
