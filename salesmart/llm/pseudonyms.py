@@ -175,11 +175,11 @@ _NAMED_SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key)
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, dict[str, int]]:
     """The text with its personal values replaced, and how many there were of each kind."""
     found: Counter[str] = Counter()
-    if text is None or not _DIGIT.search(text):  # every kind but some e-mail addresses holds a digit
-        if not text or "@" not in text:
-            return text, {}
+    if not text:
+        return text, {}
+    has_digit = bool(_DIGIT.search(text))
     for kind, hint, pattern, replace in _PATTERNS:
-        if hint not in text:
+        if hint not in text or not (hint or has_digit):  # kinds without a hint consist of digits
             continue
 
         def new(match: re.Match[str], kind: str = kind, replace=replace) -> str:
