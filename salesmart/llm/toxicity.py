@@ -32,6 +32,7 @@ SAMPLE = 10_000  # labelled documents learned from, at most about so many
 CANDIDATES = 5_000  # stems examined as possible signs of toxicity
 SHORTEST, LONGEST = 4, 10  # bytes of a stem
 REACH = 8  # words on either side of a listed word that the field learns from
+FULL = 50  # listed words from which on a text weighs no more when the field learns
 SCORES = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
@@ -138,16 +139,21 @@ def choose_stems(rows: list[tuple[int, set[int]]], least: int, depth: int = 3) -
         open_rows = [(n + (best in found), found) for n, found in open_rows if n + (best in found) < depth]
 
 
-def fit_field(windows: np.ndarray, labels: np.ndarray, size: int, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def fit_field(
+    windows: np.ndarray, labels: np.ndarray, size: int, weights: np.ndarray | None = None, rounds: int = 200
+) -> tuple[np.ndarray, np.ndarray]:
     """Emissions and moves that make the labelled word windows likely, by gradient ascent.
 
-    ``windows`` holds word numbers below ``size``, ``labels`` their states, one row for each window.
+    ``windows`` holds word numbers below ``size``, ``labels`` their states, one row for each window,
+    which counts as often as ``weights`` says.
     """
     n, length = windows.shape
+    weights = np.ones(n) if weights is None else weights
+    each = np.repeat(weights, length)
     emission, moves = np.zeros(size), np.zeros((2, 2))
-    seen = np.maximum(np.bincount(windows.ravel(), minlength=size), 1)
-    truth = np.bincount(windows.ravel(), labels.ravel(), size)
-    moved = np.array([[((labels[:, :-1] == a) & (labels[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    seen = np.maximum(np.bincount(windows.ravel(), each, size), 1)
+    truth = np.bincount(windows.ravel(), labels.ravel() * each, size)
+    moved = np.array([[weights @ ((labels[:, :-1] == a) & (labels[:, 1:] == b)).sum(axis=1) for b in (0, 1)] for a in (0, 1)])
     for _ in range(rounds):
         weight = np.exp(np.stack([np.zeros((n, length)), emission[windows]], axis=2))
         step = np.exp(moves)
@@ -163,12 +169,27 @@ def fit_field(windows: np.ndarray, labels: np.ndarray, size: int, rounds: int =
         joint = forward * backward
         toxic = (joint / joint.sum(axis=2, keepdims=True))[:, :, 1].T
         pairs = forward[:-1, :, :, None] * step * (weight.transpose(1, 0, 2)[1:] * backward[1:])[:, :, None, :]
-        pairs = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
-        emission += 2.0 * ((truth - np.bincount(windows.ravel(), toxic.ravel(), size)) / seen - 0.002 * emission)
+        pairs = np.einsum("n,lnab->ab", weights, pairs / pairs.sum(axis=(2, 3), keepdims=True))
+        emission += 2.0 * ((truth - np.bincount(windows.ravel(), toxic.ravel() * each, size)) / seen - 0.002 * emission)
         moves += 2.0 * ((moved - pairs) / np.maximum(moved.sum(axis=1, keepdims=True), 1) - 0.002 * moves)
     return emission, moves
 
 
+def word_windows(texts: list[tuple[int, list[tuple[int, int]]]], other: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """What ``fit_field`` learns from: the words around every listed word ``(place, stem)`` of the texts.
+
+    Equal windows are one row.  A text with more than ``FULL`` listed words weighs as much as one with ``FULL``.
+    """
+    weights: Counter[tuple[int, tuple[int, ...]]] = Counter({(0, (other,) * (2 * REACH + 1)): 1.0})
+    for toxic, found in texts:
+        at = dict(found)
+        for place in at:
+            weights[toxic, tuple(at.get(place + k, other) for k in range(-REACH, REACH + 1))] += min(1.0, FULL / len(at))
+    windows = np.array([window for _, window in weights])
+    labels = np.array([[toxic] for toxic, _ in weights]) * (windows != other)
+    return windows, labels, other + 1, np.array(list(weights.values()))
+
+
 def fit_scale(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Weights of a small logistic regression, by Newton's method."""
     weights = np.zeros(features.shape[1])
@@ -234,14 +255,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id:
     ]
     silent = [toxic for toxic, _, found in kept if not found]
     base = (sum(silent) + 0.5) / (len(silent) + 1)
-    windows, labelled = [np.full(2 * REACH + 1, other)], [np.zeros(2 * REACH + 1, int)]
-    for toxic, _, found in kept:
-        at = dict(found)
-        for place, _ in found[:50]:
-            around = [at.get(place + k, other) for k in range(-REACH, REACH + 1)]
-            windows.append(np.array(around))
-            labelled.append(np.array([toxic * (w != other) for w in around]))
-    emission, moves = fit_field(np.array(windows), np.array(labelled), other + 1)
+    emission, moves = fit_field(*word_windows([(toxic, found) for toxic, _, found in kept], other))
     names = {i: w for w, i in known.items()}
     model = ToxicityModel(base, {names[w]: i for w, i in chosen.items()}, emission, moves)
     marked = [(toxic, model.features(n, model.tag(n, *map(list, zip(*found, strict=True))))) for toxic, n, found in kept if found]
