@@ -29,7 +29,6 @@ from salesmart.llm.storage import stored
 from salesmart.llm.words import word_spans, words
 
 SAMPLE = 10_000  # labelled documents learned from, at most about so many
-CANDIDATES = 5_000  # stems examined as possible signs of toxicity
 SHORTEST, LONGEST = 4, 10  # bytes of a stem
 REACH = 8  # words on either side of a listed word that the field learns from
 FULL = 50  # listed words from which on a text weighs no more when the field learns
@@ -230,8 +229,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id:
         .groupBy("stem")
         .agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("t"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("c"))
         .where((F.col("t") >= least) & (share >= 5))
-        .orderBy(F.desc("t"), "stem")
-        .limit(CANDIDATES)
+        .orderBy(F.desc("t"), "stem")  # the size of the sample bounds their number
     )
     known = {bytes(r.stem): i for i, r in enumerate(candidates.collect())}
 
