@@ -29,15 +29,15 @@ from salesmart.llm.storage import stored
 from salesmart.llm.words import word_spans, words
 
 SAMPLE = 10_000  # labelled documents learned from, at most about so many
-SHORTEST, LONGEST = 4, 10  # bytes of a stem
+SHORTEST, LONGEST = 4, 10  # bytes of a stem that is not a whole word
 REACH = 8  # words on either side of a listed word that the field learns from
 FULL = 50  # listed words from which on a text weighs no more when the field learns
 SCORES = "score double, spans array<struct<start: long, end: long, probability: double>>"
 
 
 def stems(word: bytes) -> set[bytes]:
-    """The beginnings of a word that may tell its meaning."""
-    return {word[:n] for n in range(SHORTEST, LONGEST + 1) if n <= len(word)}
+    """The word itself and its beginnings that may tell its meaning."""
+    return {word, *(word[:n] for n in range(SHORTEST, LONGEST + 1) if n <= len(word))}
 
 
 def marginals(steps: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -94,7 +94,7 @@ class ToxicityModel:
 
     def listed(self, word: bytes) -> int | None:
         """The number of the longest listed stem of a word."""
-        found = (self.lexicon.get(word[:n]) for n in range(min(LONGEST, len(word)), SHORTEST - 1, -1))
+        found = (self.lexicon.get(word[:n]) for n in (len(word), *range(min(LONGEST, len(word)), SHORTEST - 1, -1)))
         return next((i for i in found if i is not None), None)
 
     def features(self, n_words: int, probabilities: np.ndarray) -> np.ndarray:
