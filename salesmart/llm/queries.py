@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import licenses, mixing, packing, pseudonyms, simhash, token_files, topk, toxicity, vector_dedup
+from salesmart.llm import (
+    licenses,
+    mixing,
+    packing,
+    pseudonyms,
+    simhash,
+    token_files,
+    topk,
+    toxicity,
+    url_filter,
+    vector_dedup,
+    whitening,
+)
 from salesmart.llm.storage import corpus_table
 from salesmart.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from salesmart.session import run_folder
@@ -113,3 +125,35 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings, by inner product, of every one whose id is divisible by 50."""
     vectors = corpus_table(spark, folder, "embeddings").select("vec_id", topk.quantised(F.col("embedding")).alias("v"))
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every embedding's place along the leading components, one row for each, with what the components explain."""
+    vectors = corpus_table(spark, folder, "embeddings").select("vec_id", topk.quantised(F.col("embedding")).alias("x"))
+    model = whitening.fit_whitening(vectors, components)
+    found = whitening.whitened(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+# Where pages may come from; the longest rule that fits an address decides.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by the rules or by what they decided for similar addresses."""
+    return url_filter.judge_urls(corpus_table(spark, folder, "pages"), URL_RULES)
