@@ -120,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], page_id: str = "page_
     paths = stored(found.groupBy(F.col("host").alias("site"), "steps").agg(*counts), "paths")
 
     everywhere = paths.groupBy("steps").agg(*[F.sum(c).alias(c) for c in ("pages", "allowed", "blocked")])
-    wide = path_templates(everywhere.select(F.lit("").alias("site"), "*"))
+    wide = path_templates(stored(everywhere.select(F.lit("").alias("site"), "*"), "all_paths"))
     total = paths.agg(F.coalesce(F.sum("allowed"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
     overall = F.lit((total[0] + 1) / (total[0] + total[1] + 2))
     wide_purity = _judged_templates(wide).select("template", _purity(overall).alias("prior"))
