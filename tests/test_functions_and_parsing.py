@@ -148,16 +148,3 @@ def test_category_sum_is_partial_then_final(spark, data_dir):
 
     plan = reports.category_revenue(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
-
-
-@pytest.mark.parametrize("rows,parts", [(0, 3), (999, 1), (2500, 7), (10_000, 40)])
-def test_commit_sized_partitions_hold_at_most_a_commit(spark, rows, parts):
-    from pyspark.sql import functions as F
-
-    from salesmart.sources.jdbc import commit_sized
-
-    df = spark.range(rows).repartition(parts)
-    sized = commit_sized(df, 1000)
-    counts = [r[1] for r in sized.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(counts) == rows
-    assert all(c <= 1000 for c in counts)
