@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.llm.storage import stored, text_slices
 from salesmart.llm.tokens import append_id, encoder
@@ -155,15 +157,18 @@ def token_pieces(
     """Every text's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length`` and ``ids`` (little-endian unsigned 32-bit integers).  Null texts are empty.
+    ``length`` and ``ids`` (little-endian unsigned integers of 16 bits, or 32 for a vocabulary of more than 65,536
+    entries; ``wide_ids`` makes them 32).  Null texts are empty.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 1):
-                ids, counts = append_id(*encoder(vocabulary).encode(part.column(1)), end_id)
+                known = encoder(vocabulary)
+                ids, counts = append_id(*known.encode(part.column(1)), end_id)
+                ids = ids.astype("<u2" if max(known.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
                 owner, number, start, length = cut(ids, counts, capacity)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(length) * 4]).astype(np.int32)).buffers()[1]
+                offsets = pa.array(np.concatenate([[0], np.cumsum(length) * ids.itemsize]).astype(np.int32)).buffers()[1]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(owner)),
@@ -176,3 +181,14 @@ def token_pieces(
                 )
 
     return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, PIECES)
+
+
+@F.arrow_udf(T.BinaryType())
+def wide_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
+    """Ids of 16 or 32 bits each, ``length`` in a row, as little-endian unsigned 32-bit integers."""
+    offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
+    data = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    if data.size == 4 * (pc.sum(length).as_py() or 0):
+        return ids
+    offsets = pa.py_buffer((offsets - offsets[0]) * np.int32(2))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(data.view("<u2").astype("<u4"))])

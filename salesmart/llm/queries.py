@@ -47,7 +47,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame, capacity: int = 1024) -> DataFrame:
     """The token ids of every piece of the documents, and the piece's place in the training sequences."""
-    return packing.pack(packing.token_pieces(documents, capacity, vocabulary_path(BYTE_VOCABULARY), end_id=2), capacity)
+    pieces = packing.token_pieces(documents, capacity, vocabulary_path(BYTE_VOCABULARY), end_id=2)
+    return packing.pack(pieces, capacity).withColumn("ids", packing.wide_ids("ids", "length"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

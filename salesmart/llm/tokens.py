@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -28,23 +30,28 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    """The ids of a text; the library takes a fifth less time where it needn't note the characters behind each."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
 class TextEncoder:
     """Encodes texts with one vocabulary file.
 
     Two kinds of tokenizer are supported: those that drop white space and fold
     case, and byte-level ones in which a word takes the single space before it.
-    ``limit`` bounds the number of pieces remembered; when it is reached the
-    memory starts afresh, which changes the time taken and no result.
+    Pieces that were met once are soon forgotten, since most never return; those that did return are
+    kept, up to twice ``limit``.  What is forgotten changes the time taken and no result.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
-        from tokenizers import Tokenizer, pre_tokenizers
-
+    def __init__(self, path: str, limit: int = 150_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # A text that names one of the vocabulary's own signs, such as an end mark, is encoded whole.
+        self._signs = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._keeps_space = bool(self._whole(" ").size)
-        separator = self._whole(f" {_MARK}")
+        self._keeps_space = bool(self._piece(" ").size)
+        separator = self._piece(f" {_MARK}")
         self._mark_id, self._mark_tokens = separator[-1], separator.size
         # Words of plain letters skip the normaliser; one token of each shows where the word ends or begins.
         self._letters = Tokenizer(self._tokenizer.model)
@@ -54,9 +61,17 @@ class TextEncoder:
             self._edge[i] = token.startswith(_SPACE) if self._keeps_space else token.endswith("</w>")
         self._limit = limit
         self._known: dict[str, bytes | None] = {}
+        self._returned: dict[str, bytes | None] = {}
+
+    def _piece(self, text: str) -> np.ndarray:
+        return _ids(self._tokenizer, text)
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _whole(self, text: str) -> bytes:
+        """The ids that the library gives for a whole text."""
+        self._tokenizer.encode_special_tokens = False
+        ids = self._piece(text)
+        self._tokenizer.encode_special_tokens = True
+        return ids.tobytes()
 
     def _splits_here(self, piece: str) -> bool:
         """False if the tokenizer would join the piece's leading space to more white space."""
@@ -66,22 +81,21 @@ class TextEncoder:
         words: list[tuple[str, str, str]] = []
         others = []
         for piece in pieces:
-            bare = piece.rstrip(".,")
+            bare = piece.rstrip(string.punctuation)
             letters = bare[1:] if self._keeps_space else bare
             if letters.isascii() and letters.isalpha() and (not self._keeps_space or piece[0] == " "):
                 words.append((piece, letters, piece[len(bare) :]))
             elif not self._splits_here(piece):
                 self._known[piece] = None
             elif _MARK in piece or (self._keeps_space and piece[:1] != " "):
-                self._known[piece] = self._whole(piece).tobytes()
+                self._known[piece] = self._piece(piece).tobytes()
             else:
                 others.append(piece)
-        stops = {stop: self._whole(stop).tobytes() for stop in {w[2] for w in words}}
+        stops = {stop: self._piece(stop).tobytes() for stop in {w[2] for w in words}}
         lead = _SPACE if self._keeps_space else ""
         for i in range(0, len(words), _JOINED):
             group = words[i : i + _JOINED]
-            ids = self._letters.encode(" ".join([lead + w[1] for w in group]), add_special_tokens=False).ids
-            ids = np.array(ids, "<u4")
+            ids = _ids(self._letters, " ".join([lead + w[1] for w in group]))
             edges = 4 * np.flatnonzero(self._edge[ids])
             edges = [*edges.tolist(), 4 * ids.size] if self._keeps_space else [0, *(edges + 4).tolist()]
             ids = ids.tobytes()
@@ -90,54 +104,62 @@ class TextEncoder:
         between = f" {_MARK}" if self._keeps_space else f" {_MARK} "
         for i in range(0, len(others), _JOINED):
             group = others[i : i + _JOINED]
-            ids = self._whole(between.join(group) + between)
+            ids = self._piece(between.join(group) + between)
             start = 0
             for piece, end in zip(group, np.flatnonzero(ids == self._mark_id).tolist(), strict=True):
                 self._known[piece] = ids[start : end + 1 - self._mark_tokens].tobytes()
                 start = end + 1
 
+    def _recall(self, pieces: list[str]) -> list[bytes | None]:
+        """The ids of some pieces, each of which is learned if it is not known."""
+        known, returned = self._known, self._returned
+        new = []
+        for piece in pieces:
+            if piece not in returned:
+                if piece in known:
+                    returned[piece] = known[piece]
+                else:
+                    new.append(piece)
+        self._learn(new)
+        found = [returned[p] if p in returned else known[p] for p in pieces]
+        if len(known) > self._limit:
+            self._known = {}
+        if len(returned) > 2 * self._limit:
+            self._returned = {}
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a null text is empty."""
         texts = pc.fill_null(texts, "")
+        whole = np.zeros(len(texts), bool)
+        for sign in [*self._signs, *(["\x00"] if self._keeps_space else [])]:
+            whole |= pc.match_substring(texts, sign).to_numpy(zero_copy_only=False)
         if self._keeps_space:
-            whole = pc.match_substring(texts, "\x00").to_numpy(zero_copy_only=False)
             pieces = pc.split_pattern(pc.replace_substring(texts, " ", "\x00 "), "\x00")
         else:
-            whole = np.zeros(len(texts), bool)
             pieces = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         offsets = pieces.offsets.to_numpy().astype(np.int64)
         coded = pieces.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
         offsets -= offsets[0]
-        distinct = coded.dictionary.to_pylist()
-        if len(self._known) > self._limit:
-            self._known = {}
-        self._learn([p for p in distinct if p not in self._known])
-        found = [self._known[p] for p in distinct]
+        found = self._recall(coded.dictionary.to_pylist())
         glued = np.array([f is None for f in found], bool)
         if glued.any():
-            inside = np.concatenate([[0], np.cumsum(glued[codes])])
+            inside = np.concatenate([[0], np.cumsum(glued[coded.indices.to_numpy()])])
             whole |= inside[offsets[1:]] > inside[offsets[:-1]]
-        found = [f or b"" for f in found]
-        table = np.frombuffer(b"".join(found), "<u4")
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(lengths) - lengths
-        counts = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = table[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], counts)]
-        bounds = ends[offsets]
+        ids = pa.array([f or b"" for f in found], pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[: len(ids) + 1][offsets]
+        data = memoryview(data or b"")
         if whole.any():
-            parts = [
-                self._whole(texts[i].as_py()) if whole[i] else ids[bounds[i] : bounds[i + 1]]
-                for i in range(len(texts))
-            ]
-            return np.concatenate(parts), np.array([p.size for p in parts], np.int64)
-        return ids, np.diff(bounds)
+            parts = [self._whole(texts[i].as_py()) if whole[i] else data[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
+            return np.frombuffer(b"".join(parts), "<u4"), np.array([len(p) for p in parts], np.int64) // 4
+        return np.frombuffer(data[: bounds[-1]], "<u4"), np.diff(bounds) // 4
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for a vocabulary file; it lives as long as the Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores already
     return TextEncoder(path)
 
 
