@@ -15,8 +15,9 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.days import check_day, days_between, is_well_formed_day
 from salesmart.operators.checks import differing_days
@@ -34,6 +35,8 @@ MART = "agg_sales_category"
 LOAD_LOG = "load_log"
 WATERMARKS = "load_watermarks"
 EXPORT_LINES = "stg_export_lines"
+EXPORT_ROWS = "stg_export_rows"
+LOADED_EXPORTS = "loaded_export_rows"
 REJECTED_LINES = "rejected_export_lines"
 STG_ANONYMISED = "stg_anonymised_days"
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
@@ -323,34 +326,72 @@ def continue_loads(
 def load_exports(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
     """Add the purchases of CSV export lines to history, each once, and rebuild the mart.
 
-    A purchase needs an id and a day.  It counts as loaded when history holds a row with the
-    same seven values, so exports can be loaded again, also after a run that stopped partway.
+    A purchase needs an id and a day.  A digest of every loaded purchase is kept, so exports can be loaded again; a purchase of
+    the shop's own that happens to be equal stays beside it.  A load that stopped while it changed history is finished first.
     Lines that do not parse are kept with their reason in ``rejected_export_lines``, blank ones aside.
     """
     ensure_history(warehouse)
+    if not warehouse.exists(LOADED_EXPORTS):
+        warehouse.create(LOADED_EXPORTS, T.StructType([T.StructField("digest", T.StringType())]), partition_by=[])
+    if warehouse.exists(EXPORT_ROWS):
+        _add_export_rows(warehouse)
     unfilled = F.when(F.col("purchase_id").isNull(), "no_purchase_id").when(F.col("purchase_date").isNull(), "no_purchase_date")
     warehouse.rebuild(parse_purchase_lines(lines).withColumn("reason", F.coalesce("reason", unfilled)), EXPORT_LINES)
     parsed = warehouse.read(EXPORT_LINES)
     rejected = parsed.where(F.col("reason").isNotNull() & F.col("line").rlike(r"\S"))
     warehouse.rebuild(rejected.select("file_name", "line_no", "line", "reason"), REJECTED_LINES)
-    accepted = parsed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+    accepted = parsed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS).distinct()
+    new = accepted.withColumn("digest", _purchase_digest()).join(warehouse.read(LOADED_EXPORTS), "digest", "left_anti")
+    rows = enrich_purchases(new.select(*PURCHASE_COLUMNS), products)
     days = [r[0] for r in accepted.select("purchase_date").distinct().collect()]
-    loaded = warehouse.read(HISTORY, PURCHASE_COLUMNS).where(F.col("purchase_date").isin(days))
-    warehouse.overwrite(enrich_purchases(accepted.subtract(loaded), products), STG_JOIN)
-    append_history(warehouse, warehouse.read(STG_JOIN).hint("rebalance", "purchase_date"))
+    wanted = _copies(warehouse.read(HISTORY).where(F.col("purchase_date").isin(days)), rows)
+    warehouse.stage(wanted.where("added > 0").select(*SALES_COLUMNS, (F.col("present") + F.col("added")).alias("copies")), EXPORT_ROWS)
+    _add_export_rows(warehouse)
+    warehouse.drop(EXPORT_LINES)
     rebuild_mart(warehouse)
 
 
+def _purchase_digest() -> Column:
+    return F.sha2(F.to_json(F.struct(*PURCHASE_COLUMNS)), 256)
+
+
+def _copies(history: DataFrame, added: DataFrame, copies: Column | None = None) -> DataFrame:
+    """Each distinct row with how often it is ``present`` in history and how often it is ``added``."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    both = history.select(*SALES_COLUMNS, one.alias("present"), none.alias("added")).union(
+        added.select(*SALES_COLUMNS, none, one if copies is None else copies)
+    )
+    return both.groupBy(*SALES_COLUMNS).agg(F.sum("present").alias("present"), F.sum("added").alias("added"))
+
+
+def _add_export_rows(warehouse: Warehouse) -> None:
+    """Bring history to the staged number of copies of each exported row, and remember the rows as loaded.
+
+    Only what is missing is added, so this can be repeated after a stop at any point.
+    """
+    staged = warehouse.read(EXPORT_ROWS)
+    days = [r[0] for r in staged.select("purchase_date").distinct().collect()]
+    found = _copies(warehouse.read(HISTORY).where(F.col("purchase_date").isin(days)), staged, F.col("copies"))
+    missing = found.where("added > present").withColumn("copy", F.explode(F.sequence(F.col("present") + 1, F.col("added"))))
+    warehouse.overwrite(missing.select(*SALES_COLUMNS), STG_JOIN)
+    append_history(warehouse, warehouse.read(STG_JOIN).hint("rebalance", "purchase_date"))
+    warehouse.append(staged.select(_purchase_digest().alias("digest")).distinct(), LOADED_EXPORTS)
+    warehouse.clear(STG_JOIN)
+    warehouse.drop(EXPORT_ROWS)
+
+
 def anonymise_buyers(warehouse: Warehouse, purchases: DataFrame, active_from: str) -> list[str]:
     """Remove from history the ids of buyers without a purchase on or after ``active_from``.
 
     Their rows stay, as those of guests.  Only days that hold such buyers are rewritten, from a
     staged copy without the ids; the old files go with the swap.  If a run stops during the swap,
     the next one first finishes it from that copy, so run it again before other jobs change history.
+    The staging tables of earlier loads are emptied, as they hold such ids too.
     Returns the rewritten days.
     """
     if warehouse.exists(STG_ANONYMISED):
         _swap_anonymised(warehouse)
+    warehouse.clear(*[t for t in (STG_PURCHASES, STG_JOIN) if warehouse.exists(t)])
     recent = is_well_formed_day("purchase_date") & (F.col("purchase_date") >= F.lit(check_day(active_from)))
     active = purchases.where(recent & F.col("user_id").isNotNull()).select("user_id").distinct()
     history = warehouse.read(HISTORY)
@@ -411,6 +452,7 @@ def compact_days(warehouse: Warehouse, table: str = HISTORY, rows_per_file: int
         .select(*cols)
         .write.insertInto(warehouse.name(table), overwrite=True)
     )
+    warehouse.drop(staging)
     return sorted(days)
 
 

@@ -145,6 +145,12 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def drop_all(self, prefix: str, but: str | None = None) -> None:
+        """Drop the tables whose names begin with ``prefix``, except ``but``."""
+        for table in self.spark.catalog.listTables(self.database):
+            if table.name.startswith(prefix) and table.name != but:
+                self.drop(table.name)
+
     def stage(self, df: DataFrame, table: str) -> None:
         """Store ``df`` as a new flat ``table``, which appears only when it is complete."""
         building = fresh_name(table)
@@ -229,7 +235,7 @@ class Warehouse:
            swaps each day's folder.  The rows are rebalanced by day: adaptive
            execution splits a day too large for one task and packs small days
            together, so each day gets few files and no task holds a hot day.
-        4. Requested days without rows are then dropped.
+        4. Requested days without rows are then dropped, and so is the staging table that was made here.
 
         Returns the days that received rows.  This is not a transaction: a
         crash between steps 3 and 4 is repaired by running it again.
@@ -257,6 +263,8 @@ class Warehouse:
             staged.hint("rebalance", DAY).write.insertInto(self.name(table), overwrite=True)
         if requested is not None:
             self.delete_days(table, [d for d in requested if d not in set(present)])
+        if not already_staged:
+            self.drop(staging)
         return present
 
     def clear(self, *tables: str) -> None:

@@ -17,7 +17,7 @@ runs then behave like an always-on stream without holding a cluster.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,23 +85,25 @@ def stream_into_warehouse(
 
     Real repeats must stay and a replayed batch must not add its rows again, so a
     batch is staged together with the present rows of its days and replaces those
-    days.  The staged table is dropped when the batch is committed; a batch
-    replayed after a failure finds it and swaps the same rows in once more.  Restart a
-    failed stream before other jobs change the days it was writing.  Each batch
+    days.  A batch replayed after a failure finds the staged table and swaps the same rows in once more.  The table
+    bears the stream's own id and is dropped once the batch is committed, so no other stream can take it for its own.
+    Restart a failed stream before other jobs change the days it was writing.  Each batch
     rewrites the days it touches, so few large batches cost less than many small ones.
     """
-    committed: list[str] = []
-    stream_name = f"stg_stream_{hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]}"
+    progress = f"{checkpoint_dir}/history"
+
+    def staged_names() -> str:
+        """What the names of this stream's staged tables begin with."""
+        stream_id = json.loads(warehouse.spark.read.text(f"{progress}/metadata").first()[0])["id"]
+        return f"stg_stream_{stream_id.replace('-', '')}_"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        while committed:  # a batch begins when the one before it is committed
-            warehouse.drop(committed.pop())
-        staged = f"{stream_name}_{batch_id}"
+        staged = f"{staged_names()}{batch_id}"
+        warehouse.drop_all(staged_names(), but=staged)  # a batch begins when the ones before it are committed
         if not warehouse.exists(staged):
             days = [r[0] for r in batch.select("purchase_date").distinct().collect()]
             present = warehouse.read(HISTORY).where(F.col("purchase_date").isin(days))
             warehouse.stage(present.unionByName(enrich_purchases(batch, products)), staged)
-            committed.append(staged)
         warehouse.replace_days(warehouse.read(staged), HISTORY, None, already_staged=True)
 
     valid = is_well_formed_day("purchase_date")
@@ -109,13 +111,12 @@ def stream_into_warehouse(
         stream.where(valid)
         .select(*PURCHASE_COLUMNS)
         .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{checkpoint_dir}/history")
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
     )
     _run(history)
-    while committed:
-        warehouse.drop(committed.pop())
+    warehouse.drop_all(staged_names())
     _run(_quarantine(stream.where(~valid), quarantine_path, checkpoint_dir))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = [
+    "events",
     "purchases",
     "products",
     "product_updates",

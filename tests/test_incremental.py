@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import pipeline
@@ -166,3 +167,74 @@ def test_failed_reload_logs_no_day(spark):
     except RuntimeError:
         pass
     assert not wh.exists("reloaded_days")
+
+
+HEADER = "purchase_id,purchase_date,user_id,product_id,unit_price,quantity,total_revenue"
+# Made-up export lines: a sale equal to one in history, one sent twice, one new, and two that can't be read.
+EXPORT = [HEADER, "9,2023-12-31,13,2,7.00,1,7.00", "20,2024-01-02,12,1,5.00,1,5.00", "20,2024-01-02,12,1,5.00,1,5.00", "21,2024-01-02,,2,7,1,7", "", "x,y", ",2024-01-02,1,1,1,1,1"]
+
+
+def exports(spark):
+    return spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(EXPORT, 1)], "file_name string, line_no long, line string")
+
+
+def exported_ids(wh) -> list:
+    return sorted(r[0] for r in rows(wh))
+
+
+def test_exports_stay_beside_equal_sales_and_load_once(spark):
+    _, products, legacy = frames(spark)
+    wh = Warehouse.fresh(spark, "exports")
+    pipeline.import_history(wh, legacy)
+    for _ in range(2):
+        pipeline.load_exports(wh, exports(spark), products)
+        assert exported_ids(wh) == [1, 2, 9, 9, 20, 21]
+    rejected = {(r.line_no, r.reason) for r in wh.read(pipeline.REJECTED_LINES).collect()}
+    assert {n for n, _ in rejected} == {7, 8} and (8, "no_purchase_id") in rejected
+
+
+@pytest.mark.parametrize("after", ["append_history", "append"])
+def test_a_stopped_export_load_is_finished(spark, monkeypatch, after):
+    """The first load stops when the rows are in history, before or after some of them are noted as loaded."""
+    _, products, legacy = frames(spark)
+    wh = Warehouse.fresh(spark, "exports")
+    pipeline.import_history(wh, legacy)
+    target = pipeline if after == "append_history" else Warehouse
+    whole = getattr(target, after)
+
+    def stop(*args, **kwargs):
+        whole(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(target, after, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.load_exports(wh, exports(spark), products)
+    pipeline.load_exports(wh, exports(spark), products)
+    assert exported_ids(wh) == [1, 2, 9, 9, 20, 21]
+
+
+def stored_buyers(spark, wh) -> set:
+    """Every buyer in any table of the warehouse."""
+    tables = [wh.read(t.name) for t in spark.catalog.listTables(wh.database)]
+    return {r[0] for t in tables if "user_id" in t.columns for r in t.select("user_id").distinct().collect()} - {None}
+
+
+def test_no_table_holds_a_removed_buyer(spark, monkeypatch):
+    purchases, products, legacy = frames(spark)
+    wh = Warehouse.fresh(spark, "removed")
+    pipeline.import_history(wh, legacy)
+    pipeline.compact_days(wh)
+    pipeline.run_day(wh, purchases, products, "2024-01-01")
+    assert stored_buyers(spark, wh) == {10, 11, 12, 13}
+    before = len(rows(wh))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:  # the run stops during the swap, and the next one finishes it
+        patch.setattr(Warehouse, "replace_days", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.anonymise_buyers(wh, purchases, "2024-01-02")
+    pipeline.anonymise_buyers(wh, purchases, "2024-01-02")
+    assert stored_buyers(spark, wh) == {10, 11} and len(rows(wh)) == before
