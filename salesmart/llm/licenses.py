@@ -77,9 +77,9 @@ NOTICES = [
     Template(
         "bsd-text",
         "redistribution and use [of this software] in source and binary forms with or without modification are permitted "
-        "[subject to the limitations in the disclaimer below] [provided that the following conditions are met] "
-        "[{1} redistributions of source code must retain the above copyright notice this list of conditions and the following "
-        "disclaimer] [{1} redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+        "[subject to the limitations in the disclaimer below] provided that the following conditions are met "
+        "{1} redistributions of source code must retain the above copyright notice this list of conditions and the following "
+        "disclaimer [{1} redistributions in binary form must reproduce the above copyright notice this list of conditions and "
         "the following disclaimer in the documentation and or other materials provided with the distribution] "
         "[{1} neither the name of {20} may be used to endorse or promote products derived from this software without specific "
         "prior written permission]",
@@ -112,6 +112,11 @@ NOTICES = [
     Template("cc-text", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons"),
 ]
 
+# Wording that takes a notice back: shortly before it, and right after it ("MIT-style terms").
+_DENIED = {b"not", b"never", b"cannot", b"neither", b"nor", b"isn", b"aren", b"wasn"}
+_LIKENED = {b"style", b"like", b"compatible"}
+_DENIED_WITHIN = 3  # words
+
 MATCHES = "n_words long, matches array<struct<label: string, kind: string, first: long, words: int>>"
 
 
@@ -186,6 +191,11 @@ class TokenAutomaton:
         return longest
 
 
+def _grants(text: Sequence[bytes], first: int, n: int) -> bool:
+    """Whether the words around a notice leave it standing."""
+    return _DENIED.isdisjoint(text[max(0, first - _DENIED_WITHIN) : first]) and _LIKENED.isdisjoint(text[first + n : first + n + 1])
+
+
 class LicenseScanner:
     """Finds every place where one of some templates matches."""
 
@@ -206,7 +216,7 @@ class LicenseScanner:
             (template.label, template.kind, i, n)
             for i in [i for i, w in enumerate(found) if w in starts]
             for template, automaton in starts[found[i]]
-            if (n := automaton.match(found, i))
+            if (n := automaton.match(found, i)) and (template.kind != "notice" or _grants(found, i, n))
         ]
 
 

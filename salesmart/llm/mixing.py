@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, unused_name
 
 BUCKET_BITS = 10
 LEVELS = 4  # 2 ** 40 hash buckets in the end
@@ -137,14 +137,17 @@ def mix(documents: DataFrame, weights: DataFrame, most: float = 3.0, doc_id: str
 
 
 def mixed(documents: DataFrame, weights: DataFrame, most: float = 3.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix itself: each of ``documents`` as often as the mix takes it, with all its columns."""
+    """The mix itself: each of ``documents`` as often as the mix takes it, with all its columns.
+
+    A text without words adds nothing to a source, and is taken once at most.
+    """
     _, plan = _plan(documents, weights, most, doc_id, text)
-    copies = takes(document_hash(F.col(doc_id)), F.col("_copies"), F.col("_threshold"))
-    return (
-        documents.join(plan.select("_source", "_copies", "_threshold"), F.col("source").eqNullSafe(F.col("_source")))
-        .select(*[F.col(c) for c in documents.columns], F.explode(F.array_repeat(F.lit(True), copies)).alias("_taken"))
-        .drop("_taken")
-    )
+    copies, taken = unused_name(documents, "copies"), unused_name(documents, "taken")
+    drawn = takes(document_hash(F.col(f"d.`{doc_id}`")), F.col("p._copies"), F.col("p._threshold"))
+    has_words = F.coalesce(F.col(f"d.`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    found = documents.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p._source")))
+    found = found.select("d.*", F.when(has_words, drawn).otherwise(F.least(drawn, F.lit(1))).alias(copies))
+    return found.withColumn(taken, F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop(copies, taken)
 
 
 def ranked_weights(documents: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:

@@ -9,6 +9,7 @@ stored: a card number stays a valid card number, a date stays a date.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import re
 from collections import Counter
@@ -18,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.storage import unused_name
+
 ROUNDS = 8
 FIRST_DAY, END_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal()
 
@@ -74,12 +77,19 @@ def _phone(text: str, key: bytes) -> str | None:
     return _digits(text, len(_COUNTRY.match(text)[1]) if text[0] == "+" else 0, key, "phone")
 
 
+def _reserved(value: int) -> bool:
+    """Network addresses that name no machine of their own: this host, loopback, multicast and broadcast."""
+    return value >> 24 in (0, 127) or value >> 24 >= 224
+
+
 def _address(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
-    if max(parts) > 255:
+    if max(parts) > 255 or _reserved(value := int.from_bytes(bytes(parts))):
         return None
-    value = permute(int.from_bytes(bytes(parts)), 1 << 32, key, "address")
-    return ".".join(map(str, value.to_bytes(4)))
+    while True:
+        value = permute(value, 1 << 32, key, "address")
+        if not _reserved(value):
+            return ".".join(map(str, value.to_bytes(4)))
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -119,9 +129,18 @@ def _day(text: str, key: bytes) -> str | None:
     return None
 
 
+@functools.cache
+def _alphabet(c: str) -> str:
+    """The characters that one may be replaced by: digits, or letters of the same case from its part of the character table."""
+    if c.isascii():
+        return next((a for a in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in a), c)
+    near = map(chr, range(ord(c) & ~63, (ord(c) | 63) + 1))
+    return "".join(n for n in near if not n.isascii() and n.isalpha() and n.islower() == c.islower()) if c.isalpha() else c
+
+
 def _characters(text: str, key: bytes, use: str) -> str:
-    """Letters a-z, letters A-Z and digits permuted among themselves; other characters stay."""
-    alphabets = [next((a for a in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in a), c) for c in text]
+    """Letters and digits permuted among their like; other characters stay."""
+    alphabets = [_alphabet(c) for c in text]
     value, size = 0, 1
     for c, alphabet in zip(text, alphabets, strict=True):
         value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
@@ -157,7 +176,7 @@ _PHONE = rf"(?<![\w+])(?:{'|'.join(_PHONE_FORMS)})"
 
 # Each kind: what a text must hold for it, its pattern, and the function that checks and replaces a match.
 KINDS = {
-    "email": ("@", r"(?<![\w.+-])[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
+    "email": ("@", r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}", _email),
     "access_key": ("AKIA", r"(?<=\bAKIA)[0-9A-Z]{16}\b", lambda text, key: _characters(text, key, "access_key")),
     "secret": ("=", r"(?i)(?<=[=\s\"'])[0-9a-f]{16,}\b", _hex),
     "address": (".", r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)", _address),
@@ -168,6 +187,8 @@ KINDS = {
 }
 _PATTERNS = [(kind, hint, re.compile(pattern), replace) for kind, (hint, pattern, replace) in KINDS.items()]
 _DIGIT = re.compile("[0-9]")
+# Four numbers after such a word are no network address.
+_VERSION = re.compile(r"(?i)\b(?:version|release|revision|build|ver|rev|v)[.:]?\s*$")
 # A secret counts as one only where it is given as such.
 _NAMED_SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?$")
 
@@ -185,6 +206,8 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, dict[str, in
         def new(match: re.Match[str], kind: str = kind, replace=replace) -> str:
             if kind == "secret" and not _NAMED_SECRET.search(match.string, max(0, match.start() - 40), match.start()):
                 return match[0]
+            if kind == "address" and _VERSION.search(match.string, max(0, match.start() - 20), match.start()):
+                return match[0]
             value = replace(match[0], key)
             if value is None:
                 return match[0]
@@ -208,6 +231,7 @@ def pseudonymise_documents(documents: DataFrame, key: bytes, text: str = "text",
             rows = [pseudonymise(t, key) for t in texts]
             yield pd.DataFrame({"text": [r[0] for r in rows], "found": [r[1] for r in rows]})
 
-    new = documents.withColumn("_new", replace(F.col(text)))
-    columns = [F.col("_new.text").alias(text) if c == text else F.col(c) for c in documents.columns]
-    return new.select(*columns, *([F.col("_new.found").alias(found)] if found else []))
+    name = unused_name(documents, "new")
+    new = documents.withColumn(name, replace(F.col(text)))
+    columns = [F.col(name)["text"].alias(text) if c == text else F.col(f"`{c}`") for c in documents.columns]
+    return new.select(*columns, *([F.col(name)["found"].alias(found)] if found else []))

@@ -113,8 +113,15 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret key of the pseudonyms; sessions that set none share a public one, fit for trials only."""
-    return spark.conf.get("spark.salesmart.pseudonym.key", "trial").encode()
+    """The secret key of the pseudonyms.
+
+    Only a session on a single machine may do without and gets a public key, fit for trials; elsewhere anyone could undo the
+    pseudonyms.
+    """
+    key = spark.conf.get("spark.salesmart.pseudonym.key", None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.salesmart.pseudonym.key is not set; set it to a secret, or the pseudonyms can be undone")
+    return (key or "trial").encode()
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
