@@ -162,6 +162,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
     )
     docs = blocks.mapInArrow(_read_blocks, "doc_id long, shard int, start long, n_tokens long, ids binary")
-    return docs.join(shards, "shard").select(
+    # Broadcast, so that the ids needn't be shuffled to meet one number for each task that wrote.
+    return docs.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
     )
