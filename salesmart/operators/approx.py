@@ -11,8 +11,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``value`` per ``key``.
 
-    With ``rsd=0.01`` the standard error is 1%, so a 5% bound is five standard
-    errors; small groups are counted exactly by the sketch's sparse mode.
+    With ``rsd=0.01`` the standard error is 1%, so a 5% bound is five standard errors.
     Sketches merge on each task before the shuffle, so state per key is a few
     kilobytes whatever the group's size.
     """
