@@ -8,23 +8,36 @@ from pyspark.sql import functions as F
 from salesmart.llm.storage import stored
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    """For each node ``a`` of directed links, the smaller of itself and its least neighbour."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+HUB_SHARE = 1_000  # a node with more than one in so many links is a hub; there can be at most twice as many hubs
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _with_least(links: DataFrame, hub_links: float) -> DataFrame:
+    """Directed links ``a``, ``b`` with ``least``, the smaller of ``a`` and its least neighbour.
+
+    Hubs are few, so their rows are broadcast and their links spread over all tasks;
+    only the links of other nodes are gathered by node.
+    """
+    nearest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("near"), F.count("*").alias("links"))
+    hubs = nearest.where(F.col("links") > hub_links).select("a", F.col("near").alias("hub_near"))
+    spread = F.when(F.col("hub_near").isNull(), 0).otherwise(F.pmod(F.xxhash64("b"), F.lit(1 << 20)) + 1)
+    others = nearest.where(F.col("links") <= hub_links).select("a", "near", F.lit(0).cast("long").alias("spread"))
     return (
-        both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links.join(F.broadcast(hubs), "a", "left")
+        .withColumn("spread", spread)
+        .join(others, ["a", "spread"], "left")
+        .select("a", "b", F.coalesce("hub_near", "near").alias("least"))
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hub_links: float) -> DataFrame:
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _with_least(both, hub_links).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(links: DataFrame, hub_links: float) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    stars = _nearest(down)
-    moved = down.join(stars, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(stars.select("a", F.col("least").alias("b")))
+    moved = _with_least(down, hub_links)
+    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(moved.select("a", F.col("least").alias("b")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,9 +53,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct(), "links")
-    state = None
+    hub_links, state = links.count() / HUB_SHARE, None
     while True:
-        links = stored(_small_star(_large_star(links)).where("a != b").distinct(), "links")
+        larger = stored(_large_star(links, hub_links).where("a != b").distinct(), "links")
+        links = stored(_small_star(larger, hub_links).where("a != b").distinct(), "links")
         seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if seen == state:
             break

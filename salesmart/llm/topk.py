@@ -50,7 +50,7 @@ class KdTree:
         self._low, self._high = np.array(low), np.array(high)
 
     def search(self, query_id: int, query: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
-        """Score and id of the ``k`` best rows that score ``least`` or more; ties go to the smaller id."""
+        """Score and id of the ``k`` best ids that score ``least`` or more; ties go to the smaller id."""
         most = self._high @ np.maximum(query, 0) + self._low @ np.minimum(query, 0)
         waiting, best = [(-most[0], 0)], []
         while waiting and -waiting[0][0] >= least:
@@ -63,7 +63,9 @@ class KdTree:
             scores = self.vectors[rows] @ query
             near = np.flatnonzero(scores >= least)
             found = zip(scores[near].tolist(), self.ids[rows[near]].tolist(), strict=True)
-            best = heapq.nsmallest(k, best + [(-s, i) for s, i in found if i != query_id])
+            nearest = {i: -s for s, i in sorted(found) if i != query_id}  # of rows with one id, the best
+            nearest |= {i: min(s, nearest.get(i, s)) for s, i in best}
+            best = heapq.nsmallest(k, [(s, i) for i, s in nearest.items()])
             if len(best) == k:
                 least = max(least, -best[-1][0])
         return [(-s, i) for s, i in best]
@@ -93,6 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both have ``vec_id`` and ``v``, an array of whole numbers; rows with a null in either
     take no part.  A query is not compared with the row of its own id, nor with vectors of another length.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores rank by ``vec_id``.
+    Where several rows have one id, each neighbour is listed once, with the best score of any of them.
     """
     usable = "vec_id is not null and v is not null and size(v) > 0"
     n_rows, n_queries = vectors.where(usable).count(), queries.where(usable).count()
@@ -111,7 +114,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     first = asked.withColumnRenamed("home", "shard").selectExpr(*columns, "double('-infinity') as least")
     found = stored(search(first), "home_matches")
     if shards > 1:
-        kth = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
+        kth = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.size(F.collect_set("vec_id")) >= k, F.min("score")).cast("double").alias("least"))
         rest = (
             asked.join(kth, "vec_id", "left")
             .withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
@@ -119,6 +122,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             .where("shard != home")
         )
         found = found.union(search(rest.selectExpr(*columns, "least")))
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -9,13 +9,15 @@ could reach the threshold are computed in full.
 Pairs to look at come from the codes too: vectors that share all bits of a part of
 their codes meet in a bucket.  ``tables`` such parts are used, so many that
 a pair at the threshold misses all of them with a probability of 1 in 100,000.
+The buckets are first filled with ids alone, and a vector is sent only to those where
+it meets another.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from math import acos, ceil, log, pi
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -25,14 +27,19 @@ from pyspark.sql import functions as F
 from salesmart.llm.components import connected_components
 from salesmart.llm.storage import stored
 
-BITS = 16  # of each part of a code that vectors must share to be compared; about log2 of a label's vectors
+LEAST_BITS, MOST_BITS = 16, 30  # of each part of a code that vectors must share to be compared
 MISSED = 1e-5
 CERTAINTY = 6.0  # standard deviations between an estimate and its bounds
 BUCKET_ROWS = 2_000  # larger buckets are compared in blocks
-CODES = "label int, vec_id long, copies long, v {}, code binary, factor double, keys array<int>"
+CODES = "label int, vec_id long, mark long, copies long, v {}, code binary, factor double, keys array<int>"
 
 
-def tables_for(cosine: float, bits: int = BITS) -> int:
+def bits_for(n: int) -> int:
+    """How many bits keep buckets small among ``n`` vectors: about as many as it takes to number them."""
+    return min(max(ceil(log2(n or 1)), LEAST_BITS), MOST_BITS)
+
+
+def tables_for(cosine: float, bits: int) -> int:
     """How many parts of ``bits`` signs find all but ``MISSED`` of the pairs at ``cosine``."""
     same = (1 - acos(cosine) / pi) ** bits
     return ceil(log(MISSED) / log(1 - same))
@@ -134,33 +141,36 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, vec_id: str
     Two vectors are linked if their labels are equal and not null and their cosine is at least
     ``cosine``.  Components are named for their smallest id, and that vector is kept.  Equal
     vectors are compared once.  Vectors that are null, zero, or hold null or non-finite
-    components link with nothing, nor do vectors of different lengths.
+    components link with nothing, nor do vectors of different lengths.  An id that names
+    several vectors joins what they link with.
     """
-    tables = tables_for(cosine)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).cast("int").alias("label"), F.col(vector).alias("v"))
     joins = rows.where(usable(F.col("v")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     groups = stored(joins.groupBy("label", "v").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
+    bits = bits_for(groups.count())
+    tables = tables_for(cosine, bits)
 
     def to_codes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for _, same in part.groupby(part["v"].map(len)):
                 v = scaled(np.stack(same["v"]))
-                code, factor, keys = encode(v / np.linalg.norm(v, axis=1)[:, None], BITS, tables)
+                code, factor, keys = encode(v / np.linalg.norm(v, axis=1)[:, None], bits, tables)
                 yield same.assign(code=[c.tobytes() for c in code], factor=factor, keys=list(keys.astype(np.int32)))
 
-    codes = stored(groups.selectExpr("label", "first as vec_id", "copies", "v").mapInPandas(to_codes, CODES.format(groups.schema["v"].dataType.simpleString())), "vector_codes")
-    entries = codes.select("*", F.size("v").alias("width"), F.posexplode("keys").alias("table", "key"))
-    bucket = ["label", "width", "table", "key"]
-    large = entries.groupBy(*bucket).count().where(F.col("count") > BUCKET_ROWS)
-    blocks = F.coalesce(F.ceil(F.col("count") / BUCKET_ROWS), F.lit(1)).cast("int")
+    uncoded = groups.selectExpr("label", "first as vec_id", "xxhash64(v) as mark", "copies", "v")
+    codes = stored(uncoded.mapInPandas(to_codes, CODES.format(groups.schema["v"].dataType.simpleString())), "vector_codes")
+    node, bucket = ["label", "vec_id", "mark"], ["label", "width", "table", "key"]
+    entries = codes.select(*node, F.size("v").alias("width"), F.posexplode("keys").alias("table", "key"))
+    shared = stored(entries.groupBy(*bucket).count().where("count > 1"), "shared_buckets")
     dealt = (
-        entries.join(large, bucket, "left")
-        .withColumn("blocks", blocks)
+        entries.join(shared, bucket)
+        .withColumn("blocks", F.ceil(F.col("count") / BUCKET_ROWS).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
         .drop("count", "blocks", "other")
+        .join(codes, node)
     )
     place = [*bucket, "low", "high"]
     matches = stored(

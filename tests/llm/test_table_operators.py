@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, revisits, topk, vector_dedup
+from salesmart.llm import components, mixing, revisits, topk, vector_dedup
 from salesmart.llm.components import connected_components
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -67,7 +67,21 @@ def test_top_k_equals_brute_force(spark, monkeypatch, shard_rows):
     assert topk.top_k(whole.limit(0), whole.limit(0), 5).count() == 0
 
 
-def test_components_of_a_path_a_star_and_a_loop(spark):
+def test_top_k_lists_each_id_once(spark):
+    rows = [(i, [i, 1]) for i in range(1, 9)] + [(8, [8, 1]), (7, [3, 1]), (5, [5, 1]), (50, [1, 0]), (50, [1, 0]), (50, [0, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    found = topk.top_k(table, table.where("vec_id = 50"), 3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 8, 8), (2, 7, 7), (3, 6, 6)]
+
+
+def test_longer_codes_for_more_vectors():
+    assert [vector_dedup.bits_for(n) for n in (0, 60_000, 1 << 20, 1 << 40)] == [16, 16, 20, 30]
+    assert vector_dedup.tables_for(0.98, 20) > vector_dedup.tables_for(0.98, 16)
+
+
+@pytest.mark.parametrize("hub_share", [1_000, 5, 1])
+def test_components_of_a_path_a_star_and_a_loop(spark, monkeypatch, hub_share):
+    monkeypatch.setattr(components, "HUB_SHARE", hub_share)  # all nodes, the centre of the star, or none are hubs
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(50, 60)] + [(7, 7), (None, 3), (70, 71), (71, 70)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "x long, y long")).collect()))
     assert found == {**{i: 1 for i in range(1, 21)}, **{i: 50 for i in [*range(50, 60), 100]}, 70: 70, 71: 70}
