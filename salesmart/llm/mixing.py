@@ -96,10 +96,11 @@ def thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("source", "copies", (F.col("prefix") + nearer).alias("threshold"))
 
 
-def takes(document_hash: Column, copies: Column, threshold: Column) -> Column:
-    """How often a document is taken."""
+def takes(document_hash: Column, has_words: Column, copies: Column, threshold: Column) -> Column:
+    """How often a document is taken; one without words adds nothing to its source and is taken once at most."""
     below = F.shiftrightunsigned(document_hash, 64 - LEVELS * BUCKET_BITS) < threshold
-    return copies + F.when(below, 1).otherwise(0)
+    drawn = copies + F.when(below, 1).otherwise(0)
+    return F.when(has_words, drawn).otherwise(F.least(drawn, F.lit(1)))
 
 
 def _plan(documents: DataFrame, weights: DataFrame, most: float, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
@@ -127,26 +128,23 @@ def mix(documents: DataFrame, weights: DataFrame, most: float = 3.0, doc_id: str
     ``weights`` has ``source`` and a positive ``weight``; a null source is a source of its
     own, and documents of sources not listed are not returned.  Returns ``doc_id``, ``source``,
     ``size`` (words), ``source_size``, ``target`` and ``copies``.  Null and empty texts have
-    no words.  Repeated ids of a source are taken or left together.
+    no words and are taken once at most.  Repeated ids of a source are taken or left together.
     """
     sizes, plan = _plan(documents, weights, most, doc_id, text)
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target",
-        takes(F.col("hash"), F.col("_copies"), F.col("_threshold")).alias("copies"),
+        takes(F.col("hash"), F.col("size") > 0, F.col("_copies"), F.col("_threshold")).alias("copies"),
     )
 
 
 def mixed(documents: DataFrame, weights: DataFrame, most: float = 3.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mix itself: each of ``documents`` as often as the mix takes it, with all its columns.
-
-    A text without words adds nothing to a source, and is taken once at most.
-    """
+    """The mix itself: each of ``documents`` as often as :func:`mix` takes it, with all its columns."""
     _, plan = _plan(documents, weights, most, doc_id, text)
     copies, taken = unused_name(documents, "copies"), unused_name(documents, "taken")
-    drawn = takes(document_hash(F.col(f"d.`{doc_id}`")), F.col("p._copies"), F.col("p._threshold"))
     has_words = F.coalesce(F.col(f"d.`{text}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    drawn = takes(document_hash(F.col(f"d.`{doc_id}`")), has_words, F.col("p._copies"), F.col("p._threshold"))
     found = documents.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p._source")))
-    found = found.select("d.*", F.when(has_words, drawn).otherwise(F.least(drawn, F.lit(1))).alias(copies))
+    found = found.select("d.*", drawn.alias(copies))
     return found.withColumn(taken, F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop(copies, taken)
 
 
