@@ -59,8 +59,22 @@ def diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def differing_days(actual: DataFrame, expected: DataFrame, day: str = "purchase_date") -> DataFrame:
-    """The distinct days on which two tables differ as multisets."""
-    return diff(actual, expected).select(day).distinct()
+    """The distinct days on which two tables differ as multisets.
+
+    No row is shuffled: each task sums up its rows of a day to their number and the
+    sums of two 64-bit hashes, and a day differs if any of the three does.  A change that
+    leaves all of them as they were is as unlikely as a collision of 128-bit checksums.
+    """
+    problems = schema_differences(actual, expected)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    # The hash passes over NULLs, so that a value moved to the next column would not show without the flags.
+    values = [v for c in actual.columns for v in (F.col(c), F.col(c).isNull())]
+    hashes = [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
+    added = actual.select(day, F.lit(1).alias("__n"), hashes[0].alias("__a"), hashes[1].alias("__b"))
+    removed = expected.select(day, F.lit(-1).alias("__n"), (-hashes[0]).alias("__a"), (-hashes[1]).alias("__b"))
+    net = added.union(removed).groupBy(day).agg(*[F.sum(c).alias(c) for c in ("__n", "__a", "__b")])
+    return net.where("__n != 0 or __a != 0 or __b != 0").select(day)
 
 
 def row_count_report(

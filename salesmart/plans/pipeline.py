@@ -224,9 +224,8 @@ def reload_mismatched_days(
 ) -> list[str]:
     """Reload each day of ``[first, last]`` whose history differs from a fresh load.
 
-    History and fresh rows of the range are compared as multisets in one
-    aggregation; only differing days are rewritten, and their list is written
-    to ``log_table``.
+    History and fresh rows of the range are compared by one checksum a day;
+    only differing days are rewritten, and their list is written to ``log_table``.
     """
     fresh = enrich_purchases(filter_day_range(purchases, first, last).select(*PURCHASE_COLUMNS), products)
     warehouse.overwrite(fresh, STG_JOIN)

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.checks import differing_days
 from salesmart.plans import pipeline
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import CATEGORY_MART, PRODUCTS, PRODUCTS_SALES, RECORDED_PURCHASES
@@ -93,6 +94,15 @@ def test_reload_writes_the_days_it_replaced(spark):
     assert [r for r in rows(wh) if r[1] == "2023-12-31"] == [tuple(LEGACY[2])]
 
 
+def test_days_differ_by_copies_moved_values_and_missing_rows(spark):
+    left = [("same", 1, None), ("same", 2, 3), ("copies", 1, 1), ("copies", 1, 1), ("copies", 2, 2), ("moved", 4, None), ("gone", 1, 1), (None, 1, 1)]
+    right = [("same", 2, 3), ("same", 1, None), ("copies", 1, 1), ("copies", 2, 2), ("copies", 2, 2), ("moved", None, 4), ("new", 1, 1), (None, 1, 1)]
+    schema = "purchase_date string, a int, b int"
+    a, b = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
+    assert {r[0] for r in differing_days(a, b).collect()} == {"copies", "moved", "gone", "new"}
+    assert differing_days(a, a).isEmpty() and differing_days(a.limit(0), b.limit(0)).isEmpty()
+
+
 def test_day_order_does_not_matter(spark):
     purchases, products, _ = frames(spark)
     forward, backward = Warehouse.fresh(spark, "fwd"), Warehouse.fresh(spark, "bwd")
