@@ -71,7 +71,9 @@ def test_sample_is_reproducible_and_within_bounds(spark, data_dir):
 def test_category_model_held_out_accuracy(spark, data_dir):
     src = Sources(spark, f"{data_dir}/sf0.1")
     rows = learning.category_training_rows(src.products(), src.product_updates())
-    train, test = rows.randomSplit([0.8, 0.2], seed=13)
+    # Split by name: a product's listings and their updates all fall on one side.
+    held_out = F.pmod(F.xxhash64(F.lower(F.trim("product_name"))), F.lit(5)) == 0
+    train, test = rows.where(~held_out), rows.where(held_out)
     model, to_label = learning.fit_category_model(train)
     scored = learning.predict_categories(model, to_label, test)
     accuracy = scored.select(F.avg((F.col("predicted_category") == F.col("label")).cast("double"))).first()[0]
