@@ -61,9 +61,10 @@ def near_names(names: DataFrame, distance: int = 2) -> DataFrame:
     )
     pairs = [(by_deletion, by_deletion), (whole, looked_up)]
     found = None
+    # A name has hundreds of keys, far more than Spark expects; broadcast, they would fill the driver.
     for left, right in pairs:
         a, b = left.select(F.col("name").alias("x"), "key"), right.select(F.col("name").alias("y"), "key")
-        met = a.join(b, "key").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        met = a.join(b.hint("merge"), "key").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         found = met if found is None else found.union(met)
     measured = found.distinct().withColumn("name_distance", F.levenshtein("a", "b", distance))
     return measured.where("name_distance >= 0")

@@ -103,6 +103,12 @@ def test_near_names_equal_all_pairs(spark, monkeypatch, short):
     assert {(r.a, r.b): r.name_distance for r in names.near_names(table).collect()} == want
 
 
+def test_keys_of_names_are_not_broadcast(spark, capsys):
+    names.near_names(spark.range(9).selectExpr("string(id) as name")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_recommendations_are_judged_on_new_products_only(spark):
     # Two groups of buyers with their own products; each buyer's last purchase comes after the split.
     rows = [(u, 100 * (u % 2) + (u + i) % 12, "2024-01-01" if i < 8 else "2024-11-01") for u in range(1, 80) for i in range(9)]
