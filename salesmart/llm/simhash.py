@@ -108,8 +108,9 @@ def close_pairs(prints: DataFrame, distance: int, segments: int) -> DataFrame:
     wanted = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*probes)).alias("s")).select(
         "a", "s.segment", F.col("a").bitwiseXOR(F.col("s.flip")).bitwiseAND(F.col("s.mask")).alias("key")
     )
+    # Both sides have many rows for each fingerprint, far more than Spark expects; broadcast, they would fill the driver.
     return (
-        wanted.join(table, ["segment", "key"])
+        wanted.join(table.hint("merge"), ["segment", "key"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
         .select("a", "b")
     )
