@@ -31,6 +31,7 @@ LEAST_BITS, MOST_BITS = 16, 30  # of each part of a code that vectors must share
 MISSED = 1e-5
 CERTAINTY = 6.0  # standard deviations between an estimate and its bounds
 BUCKET_ROWS = 2_000  # larger buckets are compared in blocks
+PAIRS = 1 << 18  # compared at once, so that a block of near copies needs no more memory than any other
 CODES = "label int, vec_id long, mark long, copies long, v {}, code binary, factor double, keys array<int>"
 
 
@@ -73,35 +74,41 @@ def encode(vectors: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.
     return np.packbits(signs[:, :width], axis=1), factor, keys
 
 
-def linked(v: np.ndarray, code: np.ndarray, factor: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows, the smaller first, whose cosine is at least ``cosine``."""
-    width = v.shape[1]
-    unit = v / np.linalg.norm(v, axis=1)[:, None]
+def linked(v: np.ndarray, code: np.ndarray, factor: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, the smaller first, whose cosine is at least ``cosine``; about ``PAIRS`` are looked at in turn."""
+    width, norm = v.shape[1], np.linalg.norm(v, axis=1)
+    turned = (v / norm[:, None] @ rotation(width, 0).T).T
     signs = (np.unpackbits(code, axis=1)[:, :width] * 2.0 - 1) / np.sqrt(width)
-    estimate = signs @ (unit @ rotation(width, 0).T).T / factor[:, None]
     spread = np.sqrt(np.maximum(1 - factor**2, 0) / max(width - 1, 1)) / factor * np.sqrt(1 - cosine**2)
-    a, b = np.nonzero(np.triu(estimate + CERTAINTY * spread[:, None] + 1e-9 >= cosine, 1))
-    exact = np.einsum("ij,ij->i", v[a], v[b]) / (np.linalg.norm(v[a], axis=1) * np.linalg.norm(v[b], axis=1))
-    return a[exact >= cosine], b[exact >= cosine]
+    least = (cosine - 1e-9 - CERTAINTY * spread) * factor
+    step = max(PAIRS // len(v), 1)
+    for start in range(0, len(v), step):
+        rows = slice(start, start + step)
+        a, b = np.nonzero(np.triu(signs[rows] @ turned[:, start:] >= least[rows, None], 1))
+        a, b = a + start, b + start
+        exact = np.einsum("ij,ij->i", v[a], v[b]) / (norm[a] * norm[b])
+        yield a[exact >= cosine], b[exact >= cosine]
 
 
 def _compare(bucket: pd.DataFrame, cosine: float) -> pd.DataFrame | None:
     """Links of each vector within a bucket, and the smallest id they lead to there."""
     v, keys = scaled(np.stack(bucket["v"])), np.stack(bucket["keys"])
     code = np.stack([np.frombuffer(c, np.uint8) for c in bucket["code"]])
-    a, b = linked(v, code, bucket["factor"].to_numpy(), cosine)
-    part = bucket["own"].to_numpy()
-    # A pair counts in the first table that both share, and in one block of it.
-    once = np.argmax(keys[a] == keys[b], axis=1) == bucket["table"].iloc[0]
-    if bucket["low"].iloc[0] != bucket["high"].iloc[0]:
-        once &= part[a] != part[b]
-    a, b = a[once], b[once]
-    if not a.size:
-        return None
+    part, table = bucket["own"].to_numpy(), bucket["table"].iloc[0]
     ids, copies = bucket["vec_id"].to_numpy(), bucket["copies"].to_numpy()
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, a, copies[b])
-    np.add.at(links, b, copies[a])
+    links, found = np.zeros(len(ids), np.int64), []
+    for a, b in linked(v, code, bucket["factor"].to_numpy(), cosine):
+        # A pair counts in the first table that both share, and in one block of it.
+        once = ~(keys[a, :table] == keys[b, :table]).any(axis=1)
+        if bucket["low"].iloc[0] != bucket["high"].iloc[0]:
+            once &= part[a] != part[b]
+        a, b = a[once], b[once]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        found.append((a.astype(np.int32), b.astype(np.int32)))
+    if not links.any():
+        return None
+    a, b = (np.concatenate(ends) for ends in zip(*found, strict=True))
     root, before = ids.copy(), None
     while before is None or (root != before).any():
         before = root.copy()
@@ -163,7 +170,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, vec_id: str
     entries = codes.select(*node, F.size("v").alias("width"), F.posexplode("keys").alias("table", "key"))
     shared = stored(entries.groupBy(*bucket).count().where("count > 1"), "shared_buckets")
     dealt = (
-        entries.join(shared, bucket)
+        entries.join(shared.hint("merge"), bucket)  # a vector has dozens of entries, more than Spark expects
         .withColumn("blocks", F.ceil(F.col("count") / BUCKET_ROWS).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -50,6 +50,17 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, bucket_rows):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_near_copies_are_compared_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PAIRS", 1_000)
+    v = 1 + 0.1 * np.random.default_rng(3).standard_normal((300, 16))
+    unit = v / np.linalg.norm(v, axis=1)[:, None]
+    code, factor, _ = vector_dedup.encode(unit, 16, 4)
+    parts = list(vector_dedup.linked(v, code, factor, 0.98))
+    assert max(len(a) for a, _ in parts) <= 1_000
+    pairs = [(i, j) for a, b in parts for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+    assert sorted(pairs) == list(zip(*(x.tolist() for x in np.nonzero(np.triu(unit @ unit.T >= 0.98, 1))), strict=True))
+
+
 @pytest.mark.parametrize("shard_rows", [4_000, 40])
 def test_top_k_equals_brute_force(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(topk, "SHARD_ROWS", shard_rows)
