@@ -25,6 +25,11 @@ ROUNDS = 8
 FIRST_DAY, END_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal()
 
 
+def _number(value: int) -> bytes:
+    """A number for use in a seed; Python writes only numbers of up to 4,300 digits as decimals."""
+    return b"%d" % value if value.bit_length() < 14_000 else value.to_bytes(value.bit_length() // 8 + 1)
+
+
 def permute(value: int, size: int, key: bytes, use: str) -> int:
     """A keyed permutation of 0 to ``size - 1``, another one for each ``use``."""
     half = max(1, -(-(size - 1).bit_length() // 2))
@@ -32,7 +37,7 @@ def permute(value: int, size: int, key: bytes, use: str) -> int:
     while True:  # values beyond the range are permuted again until they fall inside
         left, right = value >> half, value & low
         for i in range(ROUNDS):
-            seed = b"%b|%b|%d|%d|%d" % (key, use.encode(), size, i, right)
+            seed = b"%b|%b|%b|%d|%b" % (key, use.encode(), _number(size), i, _number(right))
             left, right = right, left ^ (int.from_bytes(hashlib.shake_128(seed).digest(n_bytes)) & low)
         value = left << half | right
         if value < size:

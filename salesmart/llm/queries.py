@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms, and how many of each kind it held.
 
-    The key is read from the session setting ``spark.salesmart.pseudonym.key``.
+    The key is read from the session setting ``spark.salesmart.pseudonym.key``; see ``pseudonym_key``.
     """
     documents = corpus_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise_documents(documents, pseudonym_key(spark), found="found")
@@ -115,13 +117,12 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret key of the pseudonyms.
 
-    Only a session on a single machine may do without and gets a public key, fit for trials; elsewhere anyone could undo the
-    pseudonyms.
+    Where none is set, a session on a single machine gets a public key, fit for trials.  On a cluster each call then draws a
+    new secret, so that nobody can undo the pseudonyms; they agree within a run but not between runs.
     """
-    key = spark.conf.get("spark.salesmart.pseudonym.key", None)
-    if not key and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.salesmart.pseudonym.key is not set; set it to a secret, or the pseudonyms can be undone")
-    return (key or "trial").encode()
+    if key := spark.conf.get("spark.salesmart.pseudonym.key", None):
+        return key.encode()
+    return b"trial" if spark.sparkContext.master.startswith("local") else secrets.token_bytes(32)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
