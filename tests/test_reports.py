@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
+from salesmart.operators import versions
 from salesmart.plans import reports as r
 
 REPORTS = [
@@ -89,3 +90,13 @@ def test_pairs_with_split_baskets_match_sql(spark, data_dir):
     split = co_purchased_pairs(purchases, min_baskets=2, heavy_basket=2)
     problems = compare(split, folder, r.CO_PURCHASED_PRODUCT_PAIRS_SQL)
     assert not problems, problems
+
+
+def test_product_versions_are_made_before_they_are_looked_up(spark, capsys):
+    purchases = spark.sql("SELECT 1L AS product_id, '2024-03-11' AS purchase_date")
+    products = spark.sql("SELECT 1L AS product_id, 'Kettle' AS product_name, 'Kitchen' AS product_category")
+    updates = spark.sql("SELECT 1L AS product_id, timestamp '2024-03-12' AS changed_at, 'delete' AS change_type, '' AS product_name, '' AS product_category")
+    found = versions.enrich_as_of(purchases, products, updates)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out  # beside a window, Spark can't spread a frequent product over several tasks
+    assert [tuple(r) for r in found.collect()] == [(1, "2024-03-11", "Kettle", "Kitchen")]
