@@ -169,6 +169,9 @@ def stream_dedupe(stream: DataFrame, out_path: str, checkpoint_dir: str) -> None
 
 
 def _append(batch: DataFrame, out_path: str, batch_id: int, *partition_by: str) -> None:
+    """Add a batch's rows to its folder; each value of ``partition_by`` is gathered first, or every task would write a file for it."""
+    if partition_by:
+        batch = batch.hint("rebalance", *partition_by)
     batch.write.partitionBy(*partition_by).mode("append").parquet(f"{out_path}/batch_id={batch_id}")
 
 

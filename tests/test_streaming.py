@@ -82,6 +82,20 @@ def test_a_new_stream_does_not_take_an_older_ones_batch(spark, monkeypatch):
     assert sorted(r.purchase_id for r in warehouse.read(pipeline.HISTORY).collect()) == [1, 2, 3]
 
 
+def test_distinct_rows_fill_one_file_a_day(spark):
+    base = run_folder(spark, "files")
+    rows = [(i, "2024-03-11", 1, 7, Decimal(5), 1, Decimal(5), AT + i % 3 * dt.timedelta(days=1)) for i in range(60)]
+    spark.createDataFrame(rows, RECORDED_PURCHASES).write.parquet(f"{base}/landing")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # as with large batches, whose tasks are not merged
+    try:
+        streams.stream_dedupe(streams.purchase_stream(spark, f"{base}/landing", 100), f"{base}/out", f"{base}/checkpoint")
+    finally:
+        spark.conf.unset(setting)
+    assert len(spark.read.parquet(f"{base}/out").inputFiles()) == 3
+    assert streams.read_deduplicated(spark, f"{base}/out").count() == 60
+
+
 CHANGED = "product_id long, changed_at timestamp, change_type string, product_name string, product_category string"
 
 
