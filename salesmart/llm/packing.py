@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from salesmart.llm.storage import stored, text_slices
 from salesmart.llm.tokens import append_id, encoder
 
+SLICE = 1 << 20  # bytes of text encoded at once; words and ids take many times as much memory
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -163,7 +164,7 @@ def token_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1):
+            for part in text_slices(batch, 1, SLICE):
                 known = encoder(vocabulary)
                 ids, counts = append_id(*known.encode(part.column(1)), end_id)
                 ids = ids.astype("<u2" if max(known.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
