@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import learning
@@ -133,6 +135,23 @@ def test_recommendations_shape(spark, data_dir):
     assert all(sorted(x.rank for x in v) == list(range(1, len(v) + 1)) for v in per_user.values())
 
 
+@pytest.mark.parametrize(("n_products", "shard"), [(3, 10), (400, 30), (400, 400), (3000, 2000)])
+def test_best_products_are_those_of_all_scores(spark, n_products, shard):
+    random = np.random.default_rng(1)
+    buyers = random.normal(size=(60, 4)).astype(np.float32)
+    buyers[0] = 0  # all products are equally good for this one
+    products = (random.normal(size=(n_products, 4)) * random.pareto(2, (n_products, 1)) * [1, 1, 0.01, 0]).astype(np.float32)
+    users = spark.createDataFrame([(u, x.tolist()) for u, x in enumerate(buyers)], "user_id long, features array<float>")
+    items = spark.createDataFrame([(100 + p, x.tolist()) for p, x in enumerate(products)], "product_id long, features array<float>")
+    rows = learning.best_products(users, items, k=5, shard=shard).orderBy("user_id", "rank").collect()
+    want = -np.sort(-(buyers @ products.T), axis=1)[:, :5]
+    assert [(r.user_id, r.rank) for r in rows] == [(u, i + 1) for u in range(60) for i in range(want.shape[1])]
+    assert np.allclose([r.score for r in rows], want.ravel(), atol=1e-5)
+    assert np.allclose([r.score for r in rows], [buyers[r.user_id] @ products[r.product_id - 100] for r in rows], atol=1e-5)
+    assert len({(r.user_id, r.product_id) for r in rows}) == len(rows)
+    assert learning.best_products(users, items.limit(0), k=5).collect() == []
+
+
 def test_sample_does_not_depend_on_file_splits(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
 
