@@ -2,12 +2,14 @@
 
 Aggregations run as partial (map-side) plus final hash aggregates.  Window
 functions only run after data has been reduced to one row per (category, day)
-or per (category, product), so no window partition holds raw purchases, and
-top-k ranks behind a partial per-task limit.
+or per (category, product), or over what one buyer bought on one day, so window
+partitions stay small, and top-k ranks behind a partial per-task limit.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,39 +200,46 @@ def new_and_returning(purchases: DataFrame) -> DataFrame:
     )
 
 
-def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2, heavy_basket: int = 2000) -> DataFrame:
+def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2, heavy_basket: int = 2000, task_pairs: int = 1_000_000) -> DataFrame:
     """Unordered product pairs bought by one buyer on one day, in at least ``min_baskets`` baskets.
 
-    A basket is the set of distinct products of a (buyer, day).  A pair can
-    only reach ``min_baskets`` if each of its products does, so products below
-    that support are removed before the baskets are joined with themselves on
-    (buyer, day); the pair counts are then a partial plus final aggregate.
+    A basket is the set of distinct products of a (buyer, day).  Most hold one
+    product and make no pair, so they are left out first.  A pair can only
+    reach ``min_baskets`` if each of its products does, so products below that
+    support among the remaining baskets are removed before these are joined
+    with themselves on (buyer, day); the pair counts are then a partial plus
+    final aggregate.
 
+    Small baskets can make many pairs, so the join has a task for about every
+    ``task_pairs`` pairs to come, however small its input is.
     A basket of more than ``heavy_basket`` products would put all of its pairs
     in one task, so its work is split: its left rows are salted by product
     into ``ceil(size / heavy_basket)`` groups and its right rows are copied
     into every group, so each pair is still produced exactly once and each
     task sees at most ``heavy_basket`` left rows of the basket.  Only the
-    large baskets are copied.  The pruned baskets are checkpointed into the
-    shared folder so the sides of the self-join do not each recompute them.
+    large baskets are copied.  The baskets with pairs are checkpointed into
+    the shared folder so the steps that read them do not each recompute them.
     """
+    basket = Window.partitionBy("user_id", "purchase_date")
+    before = F.lag("product_id").over(basket.orderBy("product_id"))  # equal products of a basket follow each other
     items = (
         purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("user_id", "purchase_date", "product_id")
-        .distinct()
-    )
+        .select("user_id", "purchase_date", "product_id", before.alias("__before"))
+        .where(F.col("__before").isNull() | (F.col("__before") != F.col("product_id")))
+        .select("user_id", "purchase_date", "product_id", F.count(F.lit(1)).over(basket).alias("__size"))
+        .where(F.col("__size") > 1)
+        .checkpoint()
+    )
+    n_pairs = items.agg(F.sum((F.col("__size") - 1) / 2)).first()[0] or 0
+    tasks = max(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(n_pairs / task_pairs))
     frequent = (
         items.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= min_baskets)
         .select("product_id")
     )
-    kept = items.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("user_id", "purchase_date").agg(F.count(F.lit(1)).alias("__size"))
     groups = F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(heavy_basket))).cast("int")
-    tagged = kept.join(sizes, ["user_id", "purchase_date"]).select(
-        "user_id", "purchase_date", "product_id", groups.alias("__groups")
-    ).checkpoint()
+    tagged = items.join(frequent, "product_id", "left_semi").withColumn("__groups", groups)
     a = tagged.select(
         "user_id",
         "purchase_date",
@@ -243,7 +252,8 @@ def co_purchased_pairs(purchases: DataFrame, min_baskets: int = 2, heavy_basket:
         F.col("product_id").alias("product_b"),
         F.explode(F.sequence(F.lit(0), F.col("__groups") - 1)).alias("__salt"),
     )
-    pairs = a.join(b, ["user_id", "purchase_date", "__salt"]).where(F.col("product_a") < F.col("product_b"))
+    key = ["user_id", "purchase_date", "__salt"]
+    pairs = a.repartition(tasks, *key).join(b.repartition(tasks, *key), key).where(F.col("product_a") < F.col("product_b"))
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))

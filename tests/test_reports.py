@@ -92,6 +92,18 @@ def test_pairs_with_split_baskets_match_sql(spark, data_dir):
     assert not problems, problems
 
 
+def test_tasks_of_the_pairs_follow_their_number(spark, capsys):
+    from salesmart.operators.analytics import co_purchased_pairs
+
+    # Two baskets of 40 products, one of them with a repeated row, among many that make no pair.
+    rows = [(u, "2024-01-01", p) for u in (1, 2) for p in range(40)] + [(1, "2024-01-01", 7)] + [(u, "2024-01-02", 7) for u in range(500)]
+    purchases = spark.createDataFrame(rows, "user_id long, purchase_date string, product_id long")
+    found = co_purchased_pairs(purchases, task_pairs=100)
+    found.explain()
+    assert ", 16), REPARTITION_BY_NUM" in capsys.readouterr().out  # 1,560 pairs
+    assert sorted(map(tuple, found.collect())) == [(a, b, 2) for a in range(40) for b in range(a + 1, 40)]
+
+
 def test_product_versions_are_made_before_they_are_looked_up(spark, capsys):
     purchases = spark.sql("SELECT 1L AS product_id, '2024-03-11' AS purchase_date")
     products = spark.sql("SELECT 1L AS product_id, 'Kettle' AS product_name, 'Kitchen' AS product_category")
