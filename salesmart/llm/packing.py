@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.storage import stored, text_slices
+from salesmart.llm.storage import lean, stored, text_slices
 from salesmart.llm.tokens import append_id, encoder
 
 SLICE = 1 << 20  # bytes of text encoded at once; words and ids take many times as much memory
@@ -181,15 +181,19 @@ def token_pieces(
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, PIECES)
+    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(lean(encode), PIECES)
 
 
-@F.arrow_udf(T.BinaryType())
-def wide_ids(ids: pa.Array, length: pa.Array) -> pa.Array:
-    """Ids of 16 or 32 bits each, ``length`` in a row, as little-endian unsigned 32-bit integers."""
+def _wide(ids: pa.Array, length: pa.Array) -> pa.Array:
     offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
     data = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     if data.size == 4 * (pc.sum(length).as_py() or 0):
         return ids
     offsets = pa.py_buffer((offsets - offsets[0]) * np.int32(2))
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(data.view("<u2").astype("<u4"))])
+
+
+@F.arrow_udf(T.BinaryType())
+def wide_ids(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Ids of 16 or 32 bits each, ``length`` in a row, as little-endian unsigned 32-bit integers."""
+    yield from lean(lambda batches: (_wide(*batch) for batch in batches))(columns)

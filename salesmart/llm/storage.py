@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,3 +49,16 @@ def text_slices(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Ite
         held += int(size)
     if batch.num_rows > start:
         yield batch.slice(start)
+
+
+def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, after which the worker gives back the memory of those batches.
+
+    Python workers stay for later tasks, and what an idle one keeps is missing in every later step.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

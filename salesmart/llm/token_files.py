@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import text_slices
+from salesmart.llm.storage import lean, text_slices
 from salesmart.llm.tokens import append_id, encoder
 
 BLOCK_TOKENS = 2_000_000
@@ -122,7 +122,7 @@ def write_token_files(
         documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(_block_writer(vocabulary, end_id, block_tokens), BLOCKS)
+        .mapInArrow(lean(_block_writer(vocabulary, end_id, block_tokens)), BLOCKS)
         .write.parquet(path)
     )
 
@@ -161,7 +161,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("n"))
         .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
     )
-    docs = blocks.mapInArrow(_read_blocks, "doc_id long, shard int, start long, n_tokens long, ids binary")
+    docs = blocks.mapInArrow(lean(_read_blocks), "doc_id long, shard int, start long, n_tokens long, ids binary")
     # Broadcast, so that the ids needn't be shuffled to meet one number for each task that wrote.
     return docs.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
