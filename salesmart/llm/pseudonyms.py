@@ -13,13 +13,12 @@ import functools
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import unused_name
+from salesmart.llm.storage import text_by_text, unused_name
 
 ROUNDS = 8
 FIRST_DAY, END_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal()
@@ -230,12 +229,12 @@ def pseudonymise_documents(documents: DataFrame, key: bytes, text: str = "text",
     empty texts stay as they are.
     """
 
-    @F.pandas_udf("text string, found map<string, int>")
-    def replace(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in parts:
-            rows = [pseudonymise(t, key) for t in texts]
-            yield pd.DataFrame({"text": [r[0] for r in rows], "found": [r[1] for r in rows]})
+    def new_text(old: str | None) -> dict[str, object]:
+        new, counts = pseudonymise(old, key)
+        return {"text": new, "found": list(counts.items())}
 
+    result = pa.struct([("text", pa.string()), ("found", pa.map_(pa.string(), pa.int32()))])
+    replace = F.arrow_udf("text string, found map<string, int>")(text_by_text(new_text, result))
     name = unused_name(documents, "new")
     new = documents.withColumn(name, replace(F.col(text)))
     columns = [F.col(name)["text"].alias(text) if c == text else F.col(f"`{c}`") for c in documents.columns]

@@ -10,17 +10,16 @@ others' segments, and each match is verified on all 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate, combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, text_by_text
 
 BITS = 64
 
@@ -51,13 +50,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row."""
-
-    @F.pandas_udf("long")
-    def simhash(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in parts:
-            found = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
-            yield pd.Series(found.view(np.int64))
-
+    simhash = F.arrow_udf("long")(text_by_text(lambda text: _signed(fingerprint(text, shingle)), pa.int64()))
     return documents.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text)).alias("fingerprint"))
 
 

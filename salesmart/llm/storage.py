@@ -62,3 +62,19 @@ def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]
         pa.default_memory_pool().release_unused()
 
     return run
+
+
+def text_by_text(work: Callable[[str | None], object], result: pa.DataType, limit: int = 1 << 20) -> Callable:
+    """A function for ``arrow_udf`` that applies ``work`` to every text; the results have the Arrow type ``result``.
+
+    About ``limit`` bytes of text are taken as Python strings at a time, since a batch of long texts would need several times its size.
+    """
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            for part in text_slices(pa.record_batch([texts], ["text"]), 0, limit):
+                yield pa.array([work(text) for text in part.column(0).to_pylist()], result)
+            texts = part = None  # the next batch is read before these names are used again
+        pa.default_memory_pool().release_unused()
+
+    return run

@@ -21,11 +21,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import lean, stored, text_by_text, text_slices
 from salesmart.llm.words import word_spans, words
 
 SAMPLE = 10_000  # labelled documents learned from, at most about so many
@@ -216,16 +216,19 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id:
     if not n_toxic or not n_clean:
         return ToxicityModel(base=float(n_toxic > 0))
 
-    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for _, rows in part.groupby([part["toxic"], part.index // 500]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch, 1)):
+            for toxic, rows in part.to_pandas().groupby("toxic"):
                 found = Counter(s for t in rows["text"] for s in set().union(*map(stems, set(words(t)))))
-                yield pd.DataFrame({"stem": list(found), "toxic": rows["toxic"].iloc[0], "n": list(found.values())})
+                yield pa.record_batch(
+                    [pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32()), pa.array(found.values(), pa.int64())],
+                    names=["stem", "toxic", "n"],
+                )
 
     least = max(2, n_toxic // 200)
     share = (F.col("t") / n_toxic) / ((F.col("c") + 0.5) / n_clean)
     candidates = (
-        texts.mapInPandas(count, "stem binary, toxic int, n long")
+        texts.mapInArrow(lean(count), "stem binary, toxic int, n long")
         .groupBy("stem")
         .agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("t"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("c"))
         .where((F.col("t") >= least) & (share >= 5))
@@ -233,18 +236,18 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id:
     )
     known = {bytes(r.stem): i for i, r in enumerate(candidates.collect())}
 
-    def locate(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_slices(batch, 1)):
             rows = [
                 (len(found), [(i, known[s]) for i, w in enumerate(found) for s in sorted(stems(w) & known.keys(), key=len)])
-                for found in map(words, part["text"])
+                for found in map(words, part.column(1).to_pylist())
             ]
-            yield pd.DataFrame(
-                {"toxic": part["toxic"], "n": [r[0] for r in rows]}
-                | {c: [[x[k] for x in r[1]] for r in rows] for k, c in enumerate(("places", "found"))}
+            columns = [pa.array([[x[k] for x in r[1]] for r in rows], pa.list_(pa.int32())) for k in (0, 1)]
+            yield pa.record_batch(
+                [part.column(0), pa.array([r[0] for r in rows], pa.int64()), *columns], names=["toxic", "n", "places", "found"]
             )
 
-    rows = texts.mapInPandas(locate, "toxic int, n long, places array<int>, found array<int>").collect()
+    rows = texts.mapInArrow(lean(locate), "toxic int, n long, places array<int>, found array<int>").collect()
     chosen = {w: i for i, w in enumerate(choose_stems([(r.toxic, set(r.found)) for r in rows], least))}
     other = len(chosen)
     kept = [  # of a word's stems, the longest counts
@@ -268,11 +271,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     Null and empty texts have the score of a text without listed words and no spans.
     """
 
-    @F.pandas_udf(SCORES)
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in parts:
-            rows = [model.score(t) for t in texts]
-            spans = [[dict(zip(("start", "end", "probability"), s, strict=True)) for s in r[1]] for r in rows]
-            yield pd.DataFrame({"score": [r[0] for r in rows], "spans": spans})
+    def scored(text: str | None) -> dict[str, object]:
+        score, spans = model.score(text)
+        return {"score": score, "spans": [dict(zip(("start", "end", "probability"), s, strict=True)) for s in spans]}
 
-    return score(text)
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
+    result = pa.struct([("score", pa.float64()), ("spans", pa.list_(span))])
+    return F.arrow_udf(SCORES)(text_by_text(scored, result))(text)
